@@ -1,0 +1,8 @@
+"""Reference SQL of the queries whose result SQL can state exactly.
+
+Each statement runs on DuckDB over the six raw extracts registered as views
+under their own names, and returns the same rows as the Spark job of the same
+name. Tests compare the two.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
