@@ -1,13 +1,19 @@
 """Numbering rows within a key without gathering a hot key in one task.
 
 ``row_number() OVER (PARTITION BY key ORDER BY ...)`` sends every row of a key
-to one task; when one key holds a third of the data that task is the whole
-job. Here the rows are range-partitioned on ``(key, order...)`` instead, so a
-hot key is cut into many ranges of bounded size. Each range numbers its rows
-locally, and the few keys that straddle ranges get an offset: the count of
-their rows in earlier ranges. Only straddling keys need offsets, at most two
-per range, so the offset table is bounded by the number of ranges and is
-safely broadcast.
+to one task; when one key holds a third of the data, that task is the whole
+job. Here a key's rows are cut into blocks by a coarse ordering column (for
+invoices, the issue date), and the numbering is done in two steps that never
+hold more than one block in a task:
+
+1. Block sizes are counted per ``(key, block)`` (an aggregation that combines
+   partially before its shuffle), and each block's offset is the running sum
+   of the sizes of the key's earlier blocks. That window holds one row per
+   block of a key, a count bounded by the calendar, not by the data.
+2. Rows are numbered within their block and shifted by the block's offset.
+
+Every step is deterministic, so a recomputed partition (after a lost
+executor) numbers its rows the same way.
 """
 
 from __future__ import annotations
@@ -17,41 +23,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_range_part"
-_LOCAL = "_range_local"
-
 
 def number_within(
     df: DataFrame,
     key: str,
-    order: Sequence[Column],
+    block: str,
+    tiebreak: Sequence[Column],
     out: str,
-    partitions: int | None = None,
+    block_nulls_first: bool = True,
 ) -> DataFrame:
-    """Add ``out`` = 1, 2, ... within each ``key`` following ``order``.
-
-    ``order`` should be total within a key (end it with a unique column) when
-    the numbering must be reproducible; rows that tie take their numbers in
-    an arbitrary order.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(key).asc_nulls_first(), *order).withColumn(
-        _PART, F.spark_partition_id()
-    )
-    local = ranged.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(_PART, key).orderBy(*order))
+    """Add ``out`` = 1, 2, ... within each ``key`` in order of ``block`` then
+    ``tiebreak``. Rows equal in all of them take their numbers in any order."""
+    block_order = F.col(block).asc_nulls_first() if block_nulls_first else F.col(block).asc_nulls_last()
+    sizes = df.groupBy(key, block).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(key).orderBy(block_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col(key).alias("_o_key"),
+        F.col(block).alias("_o_block"),
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
     )
-    per_range = ranged.groupBy(key, _PART).agg(F.count(F.lit(1)).alias("_rows"))
-    straddling = per_range.groupBy(key).agg(F.count(F.lit(1)).alias("_ranges")).filter("_ranges > 1")
-    earlier = Window.partitionBy(key).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        per_range.join(straddling.select(key), key, "left_semi")
-        .withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-        .select(F.col(key).alias("_offset_key"), F.col(_PART).alias("_offset_part"), "_offset")
+    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(key, block).orderBy(*tiebreak)))
+    on = F.col(key).eqNullSafe(F.col("_o_key")) & F.col(block).eqNullSafe(F.col("_o_block"))
+    joined = local.join(offsets, on, "inner")
+    return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
+        "_local", "_offset", "_o_key", "_o_block"
     )
-    on = F.col(key).eqNullSafe(F.col("_offset_key")) & (F.col(_PART) == F.col("_offset_part"))
-    joined = local.join(F.broadcast(offsets), on, "left")
-    return joined.withColumn(
-        out, (F.col(_LOCAL) + F.coalesce(F.col("_offset"), F.lit(0))).cast("bigint")
-    ).drop(_PART, _LOCAL, "_offset", "_offset_key", "_offset_part")

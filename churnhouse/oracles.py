@@ -2,7 +2,9 @@
 
 Each statement runs on DuckDB over the six raw extracts registered as views
 under their own names, and returns the same rows as the Spark job of the same
-name. Tests compare the two.
+name.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from churnhouse.plans.reference_sql import REFERENCE_SQL
+
+ORACLE_SQL: dict[str, str] = dict(REFERENCE_SQL)
