@@ -242,7 +242,7 @@ def monthly_net_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def branch_turnover_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     L = layers(spark, source_dir)
-    return reports.branch_turnover_by_year(L.invoices_for_turnover, L.core_contract, L.stage_branch, L.rules)
+    return reports.branch_turnover_by_year(L.invoices_for_turnover, L.core_contract, L.stage_branch)
 
 
 def contract_invoice_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -350,7 +350,7 @@ def churn_turnover_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def churn_profile_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
     L = layers(spark, source_dir)
-    return reports.churn_profile_by_branch(L.churn_model_without_turnover.contracts, L.stage_branch, L.rules)
+    return reports.churn_profile_by_branch(L.churn_model_without_turnover.contracts, L.stage_branch)
 
 
 def churn_by_loss_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -367,7 +367,7 @@ def purchase_intensity_by_bin(spark: SparkSession, source_dir: str) -> DataFrame
 
 def product_discontinuation(spark: SparkSession, source_dir: str) -> DataFrame:
     L = layers(spark, source_dir)
-    return reports.product_discontinuation(L.churn_model_without_turnover, L.core_product, L.rules)
+    return reports.product_discontinuation(L.churn_model_without_turnover, L.core_product)
 
 
 def top_products_by_lost_contracts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,12 @@
-"""Join helpers with a checked broadcast."""
+"""Join helpers.
+
+Broadcasts are left to Spark's planner: it broadcasts a join side whose
+estimated size is below ``spark.sql.autoBroadcastJoinThreshold`` and
+shuffles both sides otherwise, and adaptive execution re-checks the real
+size of every shuffled side at run time. Lookup-sized inputs (branches,
+statuses, products, and anything with one row per product) are broadcast
+that way; inputs that grow with the business never are by hint.
+"""
 
 from __future__ import annotations
 
@@ -6,19 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large ``df`` is. Above the bound the frame is returned unmarked and the
-    planner shuffles both join sides instead (adaptive execution may still
-    broadcast it from run-time statistics).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def first_per_key(df: DataFrame, key: str, where_null_key: str = "drop") -> DataFrame:
     """One row per non-NULL key, chosen deterministically.
 

@@ -7,10 +7,10 @@ Every contract-level value is constant within a contract, so it is computed
 once per contract by aggregation (which combines partially before the
 shuffle) instead of by windows over every purchase row. The one value that
 depends on individual purchases, the churn cause, reduces to "is any last
-purchase of an unfinished product", which a single ``max`` over
-``struct(product_valid_to, unfinished)`` answers: the greatest struct has the
-latest end date and, among purchases ending that day, prefers an unfinished
-product.
+purchase of an unfinished product", which a single ``max`` answers: each
+purchase is encoded as ``2 * end_day + unfinished`` (a long, so the
+aggregate stays a hash aggregate), and the greatest code has the latest end
+day and, among purchases ending that day, prefers an unfinished product.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from churnhouse.functions import (
     true_or_false,
     weighted_count,
 )
-from churnhouse.operators.joins import bounded_broadcast
 from churnhouse.settings import DEFAULT_RULES, Rules
 
 LOST = "lost"
@@ -100,23 +99,22 @@ def build_churn_model(
     """
     purchases = report_purchases(core_purchases, core_contracts)
     lifetime = product_lifetime(purchases, rules)
-    # One row per product: bounded by the product lookup, checked before broadcast.
-    with_life = purchases.join(bounded_broadcast(lifetime, rules.max_broadcast_rows), "product_id", "left")
+    # One row per product, so adaptive execution broadcasts it back once its
+    # real size is known.
+    with_life = purchases.join(lifetime, "product_id", "left")
 
     per_contract = with_life.groupBy("contract_id").agg(
         F.min("product_valid_from").alias("_first_start"),
         F.max(
-            F.struct(
-                F.col("product_valid_to").alias("end"),
-                (~F.col("is_product_finished")).alias("unfinished"),
-            )
+            F.unix_date("product_valid_to").cast("bigint") * 2
+            + F.when(F.col("is_product_finished"), 0).otherwise(1)
         ).alias("_last"),
         # Purchase ids are unique, so counting rows counts distinct purchases.
         F.count("product_purchase_id").alias("product_purchase_count"),
     )
     c = core_contracts.join(per_contract, "contract_id", "inner")
-    last_end = F.col("_last.end")
-    unfinished_last = F.col("_last.unfinished")
+    last_end = F.date_from_unix_date(F.floor(F.col("_last") / 2).cast("int"))
+    unfinished_last = F.col("_last") % 2 == 1
     c = c.select(
         "contract_id",
         "branch_id",

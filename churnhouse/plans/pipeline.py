@@ -84,7 +84,9 @@ class Layers:
 
     @cached_property
     def churn_model_without_turnover(self) -> metrics.ChurnModel:
-        return metrics.build_churn_model(self.core_contract, self.core_purchase, None, self.rules)
+        return metrics.build_churn_model(
+            self.core_contract, self.core_purchase, None, self.rules
+        )
 
     @cached_property
     def customer_report(self) -> DataFrame:

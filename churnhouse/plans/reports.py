@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnhouse.operators.joins import bounded_broadcast, first_per_key
+from churnhouse.operators.joins import first_per_key
 from churnhouse.plans.metrics import LEADING_TO_LEAVING, LOST, ChurnModel, purchase_effects
 from churnhouse.settings import DEFAULT_RULES, Rules
 
@@ -21,9 +21,8 @@ def _is_lost():
     return F.col("lost_or_existing") == LOST
 
 
-def _branch_names(staged_branch: DataFrame, rules: Rules) -> DataFrame:
-    names = first_per_key(staged_branch.select("branch_id", "branch_name"), "branch_id")
-    return bounded_broadcast(names, rules.max_broadcast_rows)
+def _branch_names(staged_branch: DataFrame) -> DataFrame:
+    return first_per_key(staged_branch.select("branch_id", "branch_name"), "branch_id")
 
 
 def churn_turnover_summary(customers: DataFrame) -> DataFrame:
@@ -44,9 +43,9 @@ def churn_profile(customers: DataFrame, by: str) -> DataFrame:
     ).withColumn("lost_share", (F.col("lost_contracts") / F.col("contracts")).cast("double"))
 
 
-def churn_profile_by_branch(customers: DataFrame, staged_branch: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def churn_profile_by_branch(customers: DataFrame, staged_branch: DataFrame) -> DataFrame:
     profile = churn_profile(customers, "branch_id")
-    named = profile.join(_branch_names(staged_branch, rules), "branch_id", "left")
+    named = profile.join(_branch_names(staged_branch), "branch_id", "left")
     return named.select("branch_id", "branch_name", "contracts", "lost_contracts", "lost_share")
 
 
@@ -114,7 +113,7 @@ def purchase_intensity_by_bin(customers: DataFrame) -> DataFrame:
     )
 
 
-def product_discontinuation(model: ChurnModel, core_products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def product_discontinuation(model: ChurnModel, core_products: DataFrame) -> DataFrame:
     """Per product: last valid date, discontinued or not, purchases, contracts,
     and the contracts lost through it."""
     effects = purchase_effects(model)
@@ -128,9 +127,7 @@ def product_discontinuation(model: ChurnModel, core_products: DataFrame, rules:
         .groupBy("product_id")
         .agg(F.count_distinct("contract_id").alias("lost_contracts"))
     )
-    names = bounded_broadcast(
-        first_per_key(core_products.select("product_id", "product_name"), "product_id"), rules.max_broadcast_rows
-    )
+    names = first_per_key(core_products.select("product_id", "product_name"), "product_id")
     return (
         model.lifetime.join(per_product, "product_id", "left")
         .join(lost, "product_id", "left")
@@ -162,11 +159,12 @@ def churn_cause_summary(customers: DataFrame) -> DataFrame:
     """Lost customers split by cause, NULL (no last product) as its own group."""
     lost = customers.filter(_is_lost())
     counts = lost.groupBy("impact_of_product_cancellation_to_customer").agg(F.count(F.lit(1)).alias("contracts"))
-    total = counts.agg(F.sum("contracts").alias("_all"))
-    return counts.crossJoin(total).select(
+    # At most one row per cause (three), so one window over all of them is cheap.
+    everything = Window.partitionBy()
+    return counts.select(
         "impact_of_product_cancellation_to_customer",
         "contracts",
-        (F.col("contracts") / F.col("_all")).cast("double").alias("share"),
+        (F.col("contracts") / F.sum("contracts").over(everything)).cast("double").alias("share"),
     )
 
 
@@ -210,7 +208,7 @@ def monthly_net_turnover(core_invoices: DataFrame) -> DataFrame:
 
 
 def branch_turnover_by_year(
-    core_invoices: DataFrame, core_contracts: DataFrame, staged_branch: DataFrame, rules: Rules = DEFAULT_RULES
+    core_invoices: DataFrame, core_contracts: DataFrame, staged_branch: DataFrame
 ) -> DataFrame:
     """Net turnover per contract branch and issue year.
 
@@ -225,7 +223,7 @@ def branch_turnover_by_year(
         F.count(F.lit(1)).alias("contracts"),
         F.sum("_net").cast(MONEY_SUM).alias("net_turnover_wo_vat_usd"),
     )
-    return summed.join(_branch_names(staged_branch, rules), "branch_id", "left").select(
+    return summed.join(_branch_names(staged_branch), "branch_id", "left").select(
         "branch_id", F.col("issue_year").cast("int"), "branch_name", "invoices", "contracts", "net_turnover_wo_vat_usd"
     )
 

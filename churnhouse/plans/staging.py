@@ -18,7 +18,7 @@ from churnhouse.functions import (
     utc_date,
     wall_clock_text_to_utc_date,
 )
-from churnhouse.operators.joins import bounded_broadcast, first_per_key
+from churnhouse.operators.joins import first_per_key
 from churnhouse.settings import DEFAULT_RULES, Rules
 
 # Placeholder branch ids that mean "no branch" in the lookup sheet.
@@ -109,7 +109,7 @@ def stage_purchase(
     product attributes; every row kept.
 
     The two lookups are unique by id, so the left joins never multiply or drop
-    rows. They are broadcast when their size is within the bound.
+    rows. Being lookup-sized, the planner broadcasts them.
     """
     tz = rules.time_zone
     base = purchase.select(
@@ -123,14 +123,8 @@ def stage_purchase(
         local_date("date_update", tz).alias("date_update"),
         F.col("package_status").alias("product_status_id"),
     )
-    status = bounded_broadcast(
-        staged_status.select("product_status_id", F.col("product_status_name").alias("product_status")),
-        rules.max_broadcast_rows,
-    )
-    product = bounded_broadcast(
-        staged_product.select("product_id", "product_name", "product_type", "product_category"),
-        rules.max_broadcast_rows,
-    )
+    status = staged_status.select("product_status_id", F.col("product_status_name").alias("product_status"))
+    product = staged_product.select("product_id", "product_name", "product_type", "product_category")
     return base.join(status, "product_status_id", "left").join(product, "product_id", "left").select(
         "product_purchase_id",
         "contract_id",

@@ -22,13 +22,17 @@ def extract_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{table}.{fmt}"
 
 
-def read_extract(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, table: str, fmt: str = "parquet", verify: bool = True
+) -> DataFrame:
     """Read one raw extract with its declared schema.
 
     ``fmt='csv'`` reads a text export with one header row; a row that does not
     parse stops the job (FAILFAST). Flags are read as text and cast, so the
     spellings ``true``, ``t`` and ``1`` all become true.
-    Parquet files carry their own types, which must equal the declaration.
+    Parquet files carry their own types, which must equal the declaration;
+    ``verify`` compares them before reading (reading with the declared schema
+    alone would turn a missing column into NULLs).
     """
     schema = raw_schema(table)
     if fmt == "csv":
@@ -57,11 +61,12 @@ def read_extract(spark: SparkSession, path: str, table: str, fmt: str = "parquet
         )
     if fmt != "parquet":
         raise ValueError(f"unsupported raw format: {fmt}")
-    found = spark.read.parquet(path).schema
-    declared = [(f.name, f.dataType) for f in schema.fields]
-    actual = [(f.name, f.dataType) for f in found.fields]
-    if declared != actual:
-        raise SchemaMismatch(f"{table}: declared {schema.simpleString()}, found {found.simpleString()}")
+    if verify:
+        found = spark.read.parquet(path).schema
+        declared = [(f.name, f.dataType) for f in schema.fields]
+        actual = [(f.name, f.dataType) for f in found.fields]
+        if declared != actual:
+            raise SchemaMismatch(f"{table}: declared {schema.simpleString()}, found {found.simpleString()}")
     return spark.read.schema(schema).parquet(path)
 
 
@@ -80,6 +85,11 @@ class Extracts:
         return {name: getattr(self, name) for name in RAW_TABLES}
 
 
-def read_extracts(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Extracts:
-    """Read all six extracts named ``<table>.<fmt>`` from one folder."""
-    return Extracts(**{t: read_extract(spark, extract_path(source_dir, t, fmt), t, fmt) for t in RAW_TABLES})
+def read_extracts(spark: SparkSession, source_dir: str, fmt: str = "parquet", verify: bool = False) -> Extracts:
+    """Read all six extracts named ``<table>.<fmt>`` from one folder.
+
+    Queries read with the declared schemas directly; landing the raw tables
+    (``verify=True``) first checks that each file carries them."""
+    return Extracts(
+        **{t: read_extract(spark, extract_path(source_dir, t, fmt), t, fmt, verify) for t in RAW_TABLES}
+    )

@@ -75,7 +75,7 @@ def load_raw_extracts(spark: SparkSession, source_dir: str, root: str, fmt: str
     """Land the six extracts unchanged as raw tables; returns the stored tables."""
     stored = {}
     for table in RAW_TABLES:
-        df = read_extract(spark, extract_path(source_dir, table, fmt), table, fmt)
+        df = read_extract(spark, extract_path(source_dir, table, fmt), table, fmt, verify=True)
         stored[table] = _store(df, root, "L0", "raw", table)
     return stored
 
