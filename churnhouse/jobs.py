@@ -444,8 +444,8 @@ def contract_delivery_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_into_store(spark, path, delivery, ["id_contract"], ["load_date"], RULES.store_buckets)
 
 
-def _stream_paths(spark: SparkSession, source_dir: str, name: str) -> streams.StreamPaths:
-    return streams.StreamPaths(f"{_root(spark, source_dir)}/streams/{name}")
+def _stream_paths(spark: SparkSession, source_dir: str) -> streams.StreamPaths:
+    return streams.StreamPaths(f"{_root(spark, source_dir)}/streams")
 
 
 def _invoice_stream(spark: SparkSession, source_dir: str):
@@ -453,19 +453,19 @@ def _invoice_stream(spark: SparkSession, source_dir: str):
 
 
 def invoice_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    paths = _stream_paths(spark, source_dir, "invoice_ingest")
+    paths = _stream_paths(spark, source_dir)
     streams.ingest_invoices(spark, _invoice_stream(spark, source_dir), paths, RULES)
     return streams.stored_invoices(spark, paths)
 
 
 def invoice_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    paths = _stream_paths(spark, source_dir, "invoice_ingest")
+    paths = _stream_paths(spark, source_dir)
     streams.ingest_invoices(spark, _invoice_stream(spark, source_dir), paths, RULES)
     return streams.quarantined_invoices(spark, paths)
 
 
 def stream_contract_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
-    paths = _stream_paths(spark, source_dir, "contract_turnover")
+    paths = _stream_paths(spark, source_dir)
     contracts = layers(spark, source_dir).core_contract
     streams.stream_contract_turnover(spark, _invoice_stream(spark, source_dir), contracts, paths, RULES)
     return streams.stored_totals(
@@ -474,7 +474,7 @@ def stream_contract_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_monthly_invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    paths = _stream_paths(spark, source_dir, "monthly_invoice_totals")
+    paths = _stream_paths(spark, source_dir)
     streams.stream_monthly_invoice_totals(spark, _invoice_stream(spark, source_dir), paths, RULES)
     return streams.stored_totals(
         spark,

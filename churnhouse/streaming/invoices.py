@@ -39,9 +39,9 @@ class StreamPaths:
 
     root: str
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
+    def checkpoint(self, query: str) -> str:
+        """Progress folder of one streaming query; each query has its own."""
+        return f"{self.root}/checkpoints/{query}"
 
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -62,8 +62,8 @@ def rejection_reason():
     return expr
 
 
-def _run(query_builder, paths: StreamPaths, available_now: bool):
-    writer = query_builder.option("checkpointLocation", paths.checkpoint)
+def _run(query_builder, paths: StreamPaths, query: str, available_now: bool):
+    writer = query_builder.queryName(query).option("checkpointLocation", paths.checkpoint(query))
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -102,7 +102,7 @@ def ingest_invoices(
         if not valid.isEmpty():
             merge_into_store(spark, store, valid, ["id_invoice"], ["date_update"], rules.store_buckets)
 
-    return _run(stream.writeStream.foreachBatch(per_batch), paths, available_now)
+    return _run(stream.writeStream.foreachBatch(per_batch), paths, "invoice_ingest", available_now)
 
 
 def stored_invoices(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -146,7 +146,7 @@ def stream_contract_turnover(
         F.sum("amount_wo_vat_usd").cast("decimal(38,9)").alias("contract_turnover_wo_vat_usd"),
     )
     sink = _upsert_totals(spark, paths.table("contract_turnover"), ["contract_id"], rules)
-    return _run(totals.writeStream.outputMode("update").foreachBatch(sink), paths, available_now)
+    return _run(totals.writeStream.outputMode("update").foreachBatch(sink), paths, "contract_turnover", available_now)
 
 
 def stream_monthly_invoice_totals(
@@ -166,7 +166,9 @@ def stream_monthly_invoice_totals(
         F.sum("amount_w_vat_usd").cast("decimal(38,9)").alias("gross_w_vat_usd"),
     )
     sink = _upsert_totals(spark, paths.table("monthly_invoice_totals"), ["issue_month", "invoice_type"], rules)
-    return _run(totals.writeStream.outputMode("update").foreachBatch(sink), paths, available_now)
+    return _run(
+        totals.writeStream.outputMode("update").foreachBatch(sink), paths, "monthly_invoice_totals", available_now
+    )
 
 
 def stored_totals(spark: SparkSession, paths: StreamPaths, name: str, schema: str) -> DataFrame:
