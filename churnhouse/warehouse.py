@@ -153,13 +153,26 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str, rules: Rules =
     return out
 
 
+# Marker written for NULL in CSV exports, so NULL and empty text stay apart.
+CSV_NULL = "\\N"
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV files with one header row, replacing earlier exports.
 
-    NULL is written as an empty field and empty text as ``""``, so reading
-    back with the same schema keeps the two apart. Returns the rows read back.
+    NULL is written as ``\\N`` and empty text as ``""``, and white space is
+    kept, so reading back with the same schema gives the same rows. Returns
+    the rows read back.
     """
-    df.write.mode("overwrite").option("header", True).option("escape", '"').option("nullValue", None).csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("nullValue", CSV_NULL)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return read_csv_export(df.sparkSession, path, df.schema)
 
 
@@ -169,6 +182,7 @@ def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("nullValue", CSV_NULL)
         .option("mode", "FAILFAST")
         .csv(path)
     )
