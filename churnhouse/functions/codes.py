@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # code, or none, is 'unknown'.
 INVOICE_TYPES = {1: "invoice", 2: "return", 3: "credit_note", 4: "other"}
 UNKNOWN_INVOICE_TYPE = "unknown"
+# The code of an ordinary invoice, the only type that makes turnover.
+INVOICE_CODE = 1
 
 
 def invoice_type_label(code: Column) -> Column:

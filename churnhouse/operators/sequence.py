@@ -24,27 +24,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_within(
-    df: DataFrame,
-    key: str,
-    block: str,
-    tiebreak: Sequence[Column],
-    out: str,
-    block_nulls_first: bool = True,
-) -> DataFrame:
-    """Add ``out`` = 1, 2, ... within each ``key`` in order of ``block`` then
-    ``tiebreak``. Rows equal in all of them take their numbers in any order."""
-    block_order = F.col(block).asc_nulls_first() if block_nulls_first else F.col(block).asc_nulls_last()
-    sizes = df.groupBy(key, block).agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy(key).orderBy(block_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        F.col(key).alias("_o_key"),
-        F.col(block).alias("_o_block"),
-        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+# Block value given to rows whose block date is NULL; below every real day,
+# so such rows come first.
+_NULL_BLOCK = -(2**40)
+
+
+def number_within(df: DataFrame, key: str, block: str, tiebreak: Sequence[Column], out: str) -> DataFrame:
+    """Add ``out`` = 1, 2, ... within each ``key`` in order of the date column
+    ``block`` (NULL first) then ``tiebreak``. Rows equal in all of them take
+    their numbers in any order; NULL keys form one group.
+
+    The grouping columns are plain columns computed once, so the numbering
+    window and the offset join share one hash partitioning of the rows.
+    """
+    keyed = df.withColumns(
+        {
+            "_k": F.coalesce(F.col(key), F.lit(0).cast(df.schema[key].dataType)),
+            "_kn": F.col(key).isNull(),
+            "_b": F.coalesce(F.unix_date(F.col(block)).cast("bigint"), F.lit(_NULL_BLOCK)),
+        }
     )
-    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(key, block).orderBy(*tiebreak)))
-    on = F.col(key).eqNullSafe(F.col("_o_key")) & F.col(block).eqNullSafe(F.col("_o_block"))
-    joined = local.join(offsets, on, "inner")
+    sizes = keyed.groupBy("_k", "_kn", "_b").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy("_k", "_kn").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_k", "_kn", "_b", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_k", "_kn", "_b").orderBy(*tiebreak)))
+    joined = local.join(offsets, ["_k", "_kn", "_b"], "inner")
     return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
-        "_local", "_offset", "_o_key", "_o_block"
+        "_k", "_kn", "_b", "_local", "_offset"
     )

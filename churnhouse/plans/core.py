@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.functions import gross_of_vat, net_of_vat, true_or_false
+from churnhouse.functions.codes import INVOICE_CODE
 from churnhouse.functions.money import MONEY_SUM
 from churnhouse.operators.quality import reconcile
 from churnhouse.operators.sequence import number_within
@@ -65,8 +66,11 @@ def core_purchase(staged_purchase: DataFrame, rules: Rules = DEFAULT_RULES) -> D
 def kept_invoices(staged_invoice: DataFrame, core_contracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Issued invoices of type 'invoice' whose contract is a core contract,
     with the net amount; repeated rows are all kept."""
+    # Written on the raw codes (issued: status below the bound; type code of
+    # 'invoice'), which is the same rule as the decoded flag and label but
+    # reaches the Parquet scan as pushed filters.
     kept = staged_invoice.filter(
-        F.col("flag_invoice_issued") & (F.col("invoice_type") == "invoice")
+        (F.col("invoice_status_id") < rules.issued_status_below) & (F.col("invoice_type_id") == INVOICE_CODE)
     ).join(core_contracts.select("contract_id"), "contract_id", "left_semi")
     return kept.select(
         "invoice_id",
