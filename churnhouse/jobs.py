@@ -19,7 +19,7 @@ from churnhouse.plans import core, estimates, metrics, model, reports, suites
 from churnhouse.plans.pipeline import Layers
 from churnhouse.schemas import RAW_TABLES
 from churnhouse.settings import DEFAULT_RULES, Rules
-from churnhouse.sources.raw import extract_path, read_extracts
+from churnhouse.sources.raw import detected_schema, extract_path, read_extracts
 from churnhouse.sources.store import publish_view
 from churnhouse.streaming import invoices as streams
 
@@ -47,7 +47,7 @@ def raw_schema_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column names, order and types each extract itself carries."""
     rows = []
     for table in RAW_TABLES:
-        schema = spark.read.parquet(extract_path(source_dir, table)).schema
+        schema = detected_schema(spark, extract_path(source_dir, table))
         for i, field in enumerate(schema.fields, start=1):
             rows.append((table, field.name, i, field.dataType.simpleString()))
     return spark.createDataFrame(rows, "table_name string, column_name string, ordinal int, data_type string")

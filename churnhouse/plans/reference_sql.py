@@ -525,6 +525,159 @@ SELECT CAST(date_trunc('month', date_issue) AS DATE) AS issue_month, invoice_typ
 FROM stage_invoice GROUP BY 1, 2
 """
 
+PURCHASE_REPORT_SQL = LAYERS_CTE + """
+SELECT c.contract_id, c.branch_id, c.contract_valid_from, c.contract_valid_to, c.contract_length_in_months,
+       c.registration_end_reason, c.flag_prolongation, c.flag_send_email, c.contract_status,
+       c.contract_turnover_wo_vat_usd, c.product_purchase_count, c.turnover_weighted_product_purchase_count,
+       c.lost_or_existing, c.impact_of_product_cancellation_to_customer, p.product_purchase_id, p.product_id,
+       e.min_product_template_valid_from, e.max_product_template_valid_to, e.is_product_finished,
+       e.products_finished_leading_to_customer_left, p.product_name, p.product_type, p.product_valid_from,
+       p.product_valid_to, c.min_product_valid_from, c.max_product_valid_to, e.is_last_product,
+       c.product_purchase_length_in_months, p.price_wo_vat_usd, p.price_w_vat_usd, p.flag_unlimited_product,
+       c.product_purchase_length_category, c.contract_length_in_months_category, c.count_product_purchase_category,
+       c.contract_turnover_wo_vat_category, c.turnover_weighted_product_purchase_count_category
+FROM report_purchase p
+JOIN purchase_effect e ON p.product_purchase_id = e.product_purchase_id
+JOIN customer_report c ON p.contract_id = c.contract_id
+"""
+
+# One row per (table, check): the raw-layer suite.
+RAW_QUALITY_SUITE_SQL = """
+WITH dup AS (
+  SELECT 'branch' AS t, count(*) AS n FROM (SELECT id_branch FROM branch WHERE id_branch IS NOT NULL
+    GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'package_status', count(*) FROM (SELECT id_status FROM package_status
+    WHERE id_status IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'product', count(*) FROM (SELECT id_product FROM product WHERE id_product IS NOT NULL
+    GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'contract', count(*) FROM (SELECT id_contract FROM contract WHERE id_contract IS NOT NULL
+    GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'product_purchase', count(*) FROM (SELECT id_package FROM product_purchase
+    WHERE id_package IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'invoice', count(*) FROM (SELECT id_invoice FROM invoice WHERE id_invoice IS NOT NULL
+    GROUP BY 1 HAVING count(*) > 1)
+)
+SELECT t AS table_name, 'duplicate_key' AS check_name, n AS failing_rows FROM dup
+UNION ALL SELECT 'branch', 'null_key', count(*) FILTER (WHERE id_branch IS NULL) FROM branch
+UNION ALL SELECT 'package_status', 'null_key', count(*) FILTER (WHERE id_status IS NULL) FROM package_status
+UNION ALL SELECT 'package_status', 'null_name', count(*) FILTER (WHERE name IS NULL) FROM package_status
+UNION ALL SELECT 'product', 'null_key', count(*) FILTER (WHERE id_product IS NULL) FROM product
+UNION ALL SELECT 'contract', 'null_key', count(*) FILTER (WHERE id_contract IS NULL) FROM contract
+UNION ALL SELECT 'product_purchase', 'null_key', count(*) FILTER (WHERE id_package IS NULL) FROM product_purchase
+UNION ALL SELECT 'product_purchase', 'null_start', count(*) FILTER (WHERE start_date IS NULL) FROM product_purchase
+UNION ALL SELECT 'product_purchase', 'null_end', count(*) FILTER (WHERE end_date IS NULL) FROM product_purchase
+UNION ALL SELECT 'product_purchase', 'orphan_contract', count(*) FROM product_purchase
+  WHERE id_contract IS NOT NULL AND id_contract NOT IN (SELECT id_contract FROM contract WHERE id_contract IS NOT NULL)
+UNION ALL SELECT 'product_purchase', 'orphan_product', count(*) FROM product_purchase
+  WHERE id_package_template IS NOT NULL
+    AND id_package_template NOT IN (SELECT id_product FROM product WHERE id_product IS NOT NULL)
+UNION ALL SELECT 'product_purchase', 'orphan_status', count(*) FROM product_purchase
+  WHERE package_status IS NOT NULL
+    AND package_status NOT IN (SELECT id_status FROM package_status WHERE id_status IS NOT NULL)
+UNION ALL SELECT 'invoice', 'null_key', count(*) FILTER (WHERE id_invoice IS NULL) FROM invoice
+UNION ALL SELECT 'invoice', 'orphan_contract', count(*) FROM invoice
+  WHERE invoice_id_contract IS NOT NULL
+    AND invoice_id_contract NOT IN (SELECT id_contract FROM contract WHERE id_contract IS NOT NULL)
+UNION ALL SELECT 'invoice', 'unexpected_type', count(*) FROM invoice
+  WHERE invoice_type IS NOT NULL AND invoice_type NOT IN (1, 2, 3, 4)
+"""
+
+STAGING_QUALITY_SUITE_SQL = LAYERS_CTE + """
+SELECT * FROM (
+  SELECT 'stage_branch' AS table_name, 'duplicate_key' AS check_name,
+         (SELECT count(*) FROM (SELECT branch_id FROM stage_branch WHERE branch_id IS NOT NULL GROUP BY 1
+          HAVING count(*) > 1)) AS failing_rows
+  UNION ALL SELECT 'stage_branch', 'null_key', (SELECT count(*) FROM stage_branch WHERE branch_id IS NULL)
+  UNION ALL SELECT 'stage_branch', 'rows_removed', (SELECT count(*) FROM branch) - (SELECT count(*) FROM stage_branch)
+  UNION ALL SELECT 'stage_package_status', 'duplicate_key', (SELECT count(*) FROM (SELECT product_status_id
+    FROM stage_package_status WHERE product_status_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'stage_package_status', 'null_key',
+    (SELECT count(*) FROM stage_package_status WHERE product_status_id IS NULL)
+  UNION ALL SELECT 'stage_package_status', 'rows_removed',
+    (SELECT count(*) FROM package_status) - (SELECT count(*) FROM stage_package_status)
+  UNION ALL SELECT 'stage_product', 'duplicate_key', (SELECT count(*) FROM (SELECT product_id FROM stage_product
+    WHERE product_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'stage_product', 'null_key', (SELECT count(*) FROM stage_product WHERE product_id IS NULL)
+  UNION ALL SELECT 'stage_product', 'rows_removed', (SELECT count(*) FROM product) - (SELECT count(*) FROM stage_product)
+  UNION ALL SELECT 'stage_contract', 'duplicate_key', (SELECT count(*) FROM (SELECT contract_id FROM stage_contract
+    WHERE contract_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'stage_contract', 'null_key', (SELECT count(*) FROM stage_contract WHERE contract_id IS NULL)
+  UNION ALL SELECT 'stage_contract', 'rows_removed',
+    (SELECT count(*) FROM contract) - (SELECT count(*) FROM stage_contract)
+  UNION ALL SELECT 'stage_purchase', 'duplicate_key', (SELECT count(*) FROM (SELECT product_purchase_id
+    FROM stage_purchase WHERE product_purchase_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'stage_purchase', 'null_key',
+    (SELECT count(*) FROM stage_purchase WHERE product_purchase_id IS NULL)
+  UNION ALL SELECT 'stage_purchase', 'rows_removed',
+    (SELECT count(*) FROM product_purchase) - (SELECT count(*) FROM stage_purchase)
+  UNION ALL SELECT 'stage_invoice', 'duplicate_key', (SELECT count(*) FROM (SELECT invoice_id FROM stage_invoice
+    WHERE invoice_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'stage_invoice', 'null_key', (SELECT count(*) FROM stage_invoice WHERE invoice_id IS NULL)
+  UNION ALL SELECT 'stage_invoice', 'rows_removed', (SELECT count(*) FROM invoice) - (SELECT count(*) FROM stage_invoice)
+  UNION ALL SELECT 'stage_purchase', 'orphan_contract', (SELECT count(*) FROM stage_purchase WHERE contract_id IS NOT NULL
+    AND contract_id NOT IN (SELECT contract_id FROM stage_contract WHERE contract_id IS NOT NULL))
+  UNION ALL SELECT 'stage_purchase', 'unmatched_product', (SELECT count(*) FROM stage_purchase
+    WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM stage_product))
+  UNION ALL SELECT 'stage_purchase', 'unmatched_status', (SELECT count(*) FROM stage_purchase
+    WHERE product_status_id IS NOT NULL
+      AND product_status_id NOT IN (SELECT product_status_id FROM stage_package_status))
+  UNION ALL SELECT 'stage_invoice', 'orphan_contract', (SELECT count(*) FROM stage_invoice WHERE contract_id IS NOT NULL
+    AND contract_id NOT IN (SELECT contract_id FROM stage_contract WHERE contract_id IS NOT NULL))
+  UNION ALL SELECT 'stage_invoice', 'unknown_type', (SELECT count(*) FROM stage_invoice WHERE invoice_type = 'unknown')
+)
+"""
+
+CORE_QUALITY_SUITE_SQL = LAYERS_CTE + """
+SELECT * FROM (
+  SELECT 'core_contract' AS table_name, 'duplicate_key' AS check_name,
+         (SELECT count(*) FROM (SELECT contract_id FROM core_contract WHERE contract_id IS NOT NULL GROUP BY 1
+          HAVING count(*) > 1)) AS failing_rows
+  UNION ALL SELECT 'core_contract', 'null_key', (SELECT count(*) FROM core_contract WHERE contract_id IS NULL)
+  UNION ALL SELECT 'core_product', 'duplicate_key', (SELECT count(*) FROM (SELECT product_id FROM core_product
+    WHERE product_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'core_product', 'null_key', (SELECT count(*) FROM core_product WHERE product_id IS NULL)
+  UNION ALL SELECT 'core_purchase', 'duplicate_key', (SELECT count(*) FROM (SELECT product_purchase_id
+    FROM core_purchase WHERE product_purchase_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'core_purchase', 'null_key', (SELECT count(*) FROM core_purchase WHERE product_purchase_id IS NULL)
+  UNION ALL SELECT 'core_invoice', 'duplicate_key', (SELECT count(*) FROM (SELECT invoice_id FROM core_invoice_rows
+    WHERE invoice_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'core_invoice', 'null_key', (SELECT count(*) FROM core_invoice_rows WHERE invoice_id IS NULL)
+  UNION ALL SELECT 'core_purchase', 'orphan_contract', (SELECT count(*) FROM core_purchase WHERE contract_id IS NOT NULL
+    AND contract_id NOT IN (SELECT contract_id FROM core_contract))
+  UNION ALL SELECT 'core_purchase', 'null_contract', (SELECT count(*) FROM core_purchase WHERE contract_id IS NULL)
+  UNION ALL SELECT 'core_invoice', 'orphan_contract', (SELECT count(*) FROM core_invoice_rows
+    WHERE contract_id IS NOT NULL AND contract_id NOT IN (SELECT contract_id FROM core_contract))
+  UNION ALL SELECT 'core_invoice', 'unreconciled', CASE WHEN (SELECT count(*) FROM stage_invoice)
+    = (SELECT count(*) FROM core_invoice_rows) + (SELECT count(*) FROM stage_invoice
+       WHERE NOT flag_invoice_issued OR invoice_type <> 'invoice' OR contract_id IS NULL
+             OR contract_id NOT IN (SELECT contract_id FROM core_contract)) THEN 0 ELSE 1 END
+  UNION ALL SELECT 'core_purchase', 'unreconciled', CASE WHEN (SELECT count(*) FROM stage_purchase)
+    = (SELECT count(*) FROM core_purchase) + (SELECT count(*) FROM stage_purchase
+       WHERE product_category IS NULL OR product_category NOT IN ('rent', 'product')) THEN 0 ELSE 1 END
+  UNION ALL SELECT 'core_product', 'unreconciled', CASE WHEN (SELECT count(*) FROM stage_product)
+    = (SELECT count(*) FROM core_product) + (SELECT count(*) FROM stage_product
+       WHERE product_category IS NULL OR product_category NOT IN ('rent', 'product')) THEN 0 ELSE 1 END
+)
+"""
+
+
+def _raw_null_profile_sql() -> str:
+    from churnhouse.schemas import RAW_DDL
+
+    parts = []
+    for table, ddl in RAW_DDL.items():
+        for column in ddl.split(","):
+            name = column.split()[0]
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS total_rows, "
+                f'count(*) FILTER (WHERE "{name}" IS NULL) AS null_rows FROM {table}'
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+# NULL counts of every raw column, one SELECT per column.
+RAW_NULL_PROFILE_SQL = _raw_null_profile_sql()
+
 
 def _named() -> dict[str, str]:
     return {

@@ -70,6 +70,18 @@ def read_extract(
     return spark.read.schema(schema).parquet(path)
 
 
+def detected_schema(spark: SparkSession, path: str, fmt: str = "parquet"):
+    """The column names and types a raw file carries, before they are frozen.
+
+    Parquet files carry their own types. For a CSV export the types are
+    inferred from the values (one pass over the file), which is how a new
+    extract's declared schema is first proposed.
+    """
+    if fmt == "csv":
+        return spark.read.option("header", True).option("inferSchema", True).option("multiLine", True).csv(path).schema
+    return spark.read.parquet(path).schema
+
+
 @dataclass(frozen=True)
 class Extracts:
     """The six raw extracts as DataFrames."""
