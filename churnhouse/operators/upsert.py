@@ -66,12 +66,16 @@ def merge_into_store(
     stored = read_store(spark, path)
     incoming_b = _bucketed(incoming, keys, buckets)
     if stored is not None:
-        stored = stored.select(*columns)
-        if incoming.subtract(stored).isEmpty():
-            return stored
         touched = incoming_b.select(BUCKET).distinct()
-        # At most ``buckets`` rows: a bounded broadcast.
-        current = _bucketed(stored, keys, buckets).join(F.broadcast(touched), BUCKET, "left_semi")
+        # At most ``buckets`` rows, broadcast; as the store is partitioned by
+        # bucket, the semi join also prunes the untouched bucket folders.
+        current = (
+            spark.read.parquet(path)
+            .join(F.broadcast(touched), BUCKET, "left_semi")
+            .select(*columns, BUCKET)
+        )
+        if incoming_b.subtract(current).isEmpty():
+            return stored.select(*columns)
         combined = current.unionByName(incoming_b)
         merged = _bucketed(latest_per_key(combined.drop(BUCKET), keys, order), keys, buckets)
         # Cut the lineage to the stored files before they are overwritten.
