@@ -386,6 +386,14 @@ def end_reason_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.end_reason_profile(_contracts(spark, source_dir, False))
 
 
+def churn_by_tenure_bin(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.churn_by_tenure_bin(_contracts(spark, source_dir, False))
+
+
+def payment_delay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.payment_delay_profile(layers(spark, source_dir).stage_invoice)
+
+
 def approx_invoiced_contracts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return estimates.approx_invoiced_contracts_by_month(read_extracts(spark, source_dir).invoice, RULES)
 

@@ -660,6 +660,22 @@ SELECT * FROM (
 )
 """
 
+CHURN_BY_TENURE_BIN_SQL = LAYERS_CTE + """
+SELECT contract_length_in_months_category, count(*) AS contracts,
+       count(*) FILTER (WHERE lost_or_existing = 'lost') AS lost_contracts,
+       CAST(count(*) FILTER (WHERE lost_or_existing = 'lost') AS DOUBLE) / count(*) AS lost_share
+FROM customer_report GROUP BY 1
+"""
+PAYMENT_DELAY_PROFILE_SQL = LAYERS_CTE + """
+SELECT CAST(year(date_issue) AS INTEGER) AS issue_year, count(*) AS issued_invoices,
+       count(*) FILTER (WHERE paid_date IS NOT NULL) AS paid_invoices,
+       count(*) FILTER (WHERE paid_date IS NOT NULL AND paid_date > due_date) AS paid_late,
+       count(*) FILTER (WHERE paid_date IS NULL) AS unpaid_invoices,
+       avg(CAST(paid_date - date_issue AS DOUBLE)) AS avg_days_to_pay,
+       CAST(max(paid_date - date_issue) AS INTEGER) AS max_days_to_pay
+FROM stage_invoice WHERE flag_invoice_issued GROUP BY 1
+"""
+
 
 def _raw_null_profile_sql() -> str:
     from churnhouse.schemas import RAW_DDL

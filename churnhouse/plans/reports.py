@@ -292,3 +292,25 @@ def product_category_domain(product: DataFrame, rules: Rules = DEFAULT_RULES) ->
     return product.groupBy("category").agg(F.count(F.lit(1)).alias("rows")).withColumn(
         "kept", F.coalesce(F.col("category").isin(*rules.kept_categories), F.lit(False))
     )
+
+
+def churn_by_tenure_bin(customers: DataFrame) -> DataFrame:
+    """Contracts, lost contracts and churn share per contract-tenure bin (NULL:
+    contracts still open)."""
+    return churn_profile(customers, "contract_length_in_months_category")
+
+
+def payment_delay_profile(staged_invoice: DataFrame) -> DataFrame:
+    """Per issue year, how issued invoices were paid: paid, paid after the due
+    date, unpaid, and the mean and longest days from issue to payment."""
+    issued = staged_invoice.filter(F.col("flag_invoice_issued"))
+    paid = F.col("paid_date").isNotNull()
+    days = F.when(paid, F.datediff("paid_date", "date_issue"))
+    return issued.groupBy(F.year("date_issue").alias("issue_year")).agg(
+        F.count(F.lit(1)).alias("issued_invoices"),
+        F.count_if(paid).alias("paid_invoices"),
+        F.count_if(paid & (F.col("paid_date") > F.col("due_date"))).alias("paid_late"),
+        F.count_if(~paid).alias("unpaid_invoices"),
+        F.avg(days.cast("double")).alias("avg_days_to_pay"),
+        F.max(days).alias("max_days_to_pay"),
+    )
