@@ -156,12 +156,61 @@ COLUMNS: dict[str, str] = {
 }
 
 
+# Raw extract columns as delivered; (table, column) entries override the
+# column-name entries where one name means different things.
+RAW_COLUMNS: dict[str, str] = {
+    "id_branch": "Branch code (text in the lookup, a number elsewhere).",
+    "branch_name": "Branch name.",
+    "date_update": "Last change of the row.",
+    "id_status": "Purchase status code.",
+    "name": "Name or label as delivered.",
+    "id_product": "Package template id.",
+    "is_vat_applicable": "Whether VAT applies to the template.",
+    "type": "Template type as delivered.",
+    "category": "Template category as delivered.",
+    "id_contract": "Contract (customer) id.",
+    "date_contract_valid_from": "Contract start instant.",
+    "date_contract_valid_to": "Contract end instant; NULL while open.",
+    "date_registered": "Registration instant.",
+    "date_signed": "Signature instant.",
+    "activation_process_date": "Activation instant.",
+    "prolongation_date": "Prolongation instant.",
+    "registration_end_reason": "Free-text reason the contract ended.",
+    "flag_prolongation": "Whether the contract was prolonged.",
+    "flag_send_inv_email": "Whether invoices are sent by e-mail.",
+    "contract_status": "Contract status as delivered.",
+    "load_date": "Date of the delivery the row came in.",
+    "id_package": "Purchase id.",
+    "id_package_template": "Package template of the purchase.",
+    "date_insert": "Creation (booking) instant.",
+    "start_date": "Start of validity or of the billed period.",
+    "end_date": "End of validity or of the billed period.",
+    "fee": "Monthly net price, USD.",
+    "package_status": "Purchase status code.",
+    "measure_unit": "Unit the fee is charged per.",
+    "id_invoice": "Invoice id.",
+    "id_invoice_old": "Earlier invoice this one replaces.",
+    "invoice_id_contract": "Contract the invoice bills.",
+    "date": "Issue instant.",
+    "scadent": "Due instant.",
+    "date_paid": "Payment instant; NULL while unpaid.",
+    "value": "Gross amount incl. VAT, USD.",
+    "number": "Document number.",
+    "invoice_type": "Invoice type code.",
+    "flag_paid_currier": "Whether paid to a courier.",
+    "payed": "Amount paid, USD.",
+    "value_storno": "Cancelled amount, USD.",
+    "status": "Workflow status code; below 100 means issued.",
+}
+
+
 def column_docs(table: str, columns: list[str]) -> dict[str, str]:
     """Descriptions of a table's columns, prefixed with the key role and source."""
-    sources = TABLES.get(table, ("", "", "", ()))[3]
+    layer, _, _, sources = TABLES.get(table, ("", "", "", ()))
+    described = RAW_COLUMNS if layer == "L0" else COLUMNS
     out = {}
     for c in columns:
-        text = COLUMNS.get(c)
+        text = described.get(c)
         if text is None:
             continue
         role = KEY_ROLES.get((table, c))

@@ -86,9 +86,7 @@ def test_serving_csv_export_counts(spark, source):
 
 def test_layer_documentation_covers_every_column(spark, source):
     doc = jobs.layer_documentation(spark, source)
-    missing = doc.filter(F.col("column_name").isNotNull() & F.col("description").isNull()).filter(
-        F.col("layer") != "L0"
-    )
+    missing = doc.filter(F.col("column_name").isNotNull() & F.col("description").isNull())
     assert missing.count() == 0
     objects = {r[0] for r in doc.select("object_name").distinct().collect()}
     assert {"invoice", "stage_invoice", "core_invoice", "customer_report"} <= objects
