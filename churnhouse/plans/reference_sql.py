@@ -372,7 +372,7 @@ LEFT JOIN stage_branch b ON c.branch_id = b.branch_id
 GROUP BY c.branch_id, year(i.date_issue), b.branch_name
 """
 CONTRACT_INVOICE_SEQUENCE_SQL = LAYERS_CTE + """
-SELECT contract_id, sum(n) AS invoices, min(date_issue) AS first_issue, max(date_issue) AS last_issue,
+SELECT contract_id, CAST(sum(n) AS BIGINT) AS invoices, min(date_issue) AS first_issue, max(date_issue) AS last_issue,
        CAST(coalesce(max(gap), 0) AS INTEGER) AS max_gap_days
 FROM (
   SELECT contract_id, date_issue, n,

@@ -45,3 +45,21 @@ def diff(spark_rows, duck_rows, limit: int = 5) -> str:
     if not only_a and not only_b:
         return ""
     return f"spark only: {only_a}\nsql only: {only_b}\nsizes {sum(a.values())} vs {sum(b.values())}"
+
+
+_DUCK_TO_SPARK = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+
+
+def spark_type(duck_type: str) -> str:
+    """The Spark simple type string a DuckDB column type corresponds to."""
+    if duck_type.startswith("DECIMAL"):
+        return duck_type.lower().replace(" ", "")
+    return _DUCK_TO_SPARK.get(duck_type, duck_type)

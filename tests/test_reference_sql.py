@@ -4,7 +4,7 @@ import pytest
 
 from churnhouse import jobs
 from churnhouse.plans.reference_sql import REFERENCE_SQL
-from tests.compare import diff, duck
+from tests.compare import diff, duck, spark_type
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
@@ -14,5 +14,7 @@ def test_matches_reference_sql(spark, sf001, name):
     expected_cols = [d[0] for d in con.description]
     df = getattr(jobs, name)(spark, sf001)
     assert df.columns == expected_cols
+    duck_types = [row[1] for row in con.execute(f"DESCRIBE {REFERENCE_SQL[name]}").fetchall()]
+    assert [spark_type(t) for t in duck_types] == [f.dataType.simpleString() for f in df.schema.fields]
     problems = diff(df.collect(), expected)
     assert not problems, problems
