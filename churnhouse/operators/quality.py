@@ -81,17 +81,18 @@ def matched(child: DataFrame, parent: DataFrame, child_key: Column | str, parent
 def match_counts(child: DataFrame, parent: DataFrame, child_key: Column | str, parent_key: str) -> DataFrame:
     """One row: ``child_rows``, ``matched_rows``, ``orphan_rows`` (NULL keys are orphans).
 
-    The distinct parent keys are joined once with a left outer join, and the
-    three counts come from one aggregation over the result.
+    Child rows are first counted per key (a partial aggregation, so a key
+    holding a third of the rows shrinks to one row per task before the
+    shuffle); only distinct keys meet the distinct parent keys.
     """
     keyed, parents = _key_match(child, parent, child_key, parent_key)
-    flagged = keyed.select("_child_key").join(
-        parents.withColumn("_hit", F.lit(True)), "_child_key", "left"
-    )
+    per_key = keyed.groupBy("_child_key").agg(F.count(F.lit(1)).alias("_n"))
+    flagged = per_key.join(parents.withColumn("_hit", F.lit(True)), "_child_key", "left")
+    hit = F.col("_hit").isNotNull()
     return flagged.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(F.col("_hit").isNotNull()).alias("matched_rows"),
-        F.count_if(F.col("_hit").isNull()).alias("orphan_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("child_rows"),
+        F.coalesce(F.sum(F.when(hit, F.col("_n"))), F.lit(0)).cast("bigint").alias("matched_rows"),
+        F.coalesce(F.sum(F.when(~hit, F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
     )
 
 

@@ -115,17 +115,28 @@ def contract_turnover(core_contracts: DataFrame, core_invoices: DataFrame) -> Da
 def invoice_reconciliation(staged_invoice: DataFrame, core_invoices: DataFrame, core_contracts: DataFrame) -> DataFrame:
     """Kept core invoices plus rejected staged invoices equal the staged rows.
 
-    The reject rule marks rows whose contract is NULL or unknown through a
-    left join to the distinct core contract ids."""
+    The reject rule, written independently of the keep rule: not issued, or
+    not of type 'invoice', or a NULL contract, or a contract that is not a
+    core contract. Staged rows are counted per (contract, issued, type) first,
+    so only distinct contracts meet the core contract ids."""
+    per_contract = staged_invoice.groupBy(
+        "contract_id",
+        (~F.col("flag_invoice_issued") | (F.col("invoice_type") != "invoice")).alias("_bad_row"),
+    ).agg(F.count(F.lit(1)).alias("_n"))
     known = core_contracts.select("contract_id").distinct().withColumn("_known", F.lit(True))
-    flagged = staged_invoice.join(known, "contract_id", "left")
-    rule = (
-        ~F.col("flag_invoice_issued")
-        | (F.col("invoice_type") != "invoice")
-        | F.col("contract_id").isNull()
-        | F.col("_known").isNull()
+    flagged = per_contract.join(known, "contract_id", "left")
+    rejected = F.col("_bad_row") | F.col("contract_id").isNull() | F.col("_known").isNull()
+    counts = flagged.agg(
+        F.sum("_n").cast("bigint").alias("source_rows"),
+        F.coalesce(F.sum(F.when(rejected, F.col("_n"))), F.lit(0)).cast("bigint").alias("rejected_rows"),
+    )
+    kept = core_invoices.agg(F.count(F.lit(1)).alias("kept_rows"))
+    return counts.crossJoin(kept).select(
+        F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"),
+        "kept_rows",
+        "rejected_rows",
+        ((F.col("kept_rows") + F.col("rejected_rows")) == F.coalesce("source_rows", F.lit(0))).alias("balanced"),
     )
-    return reconcile(flagged, core_invoices, rule)
 
 
 def category_reconciliation(staged: DataFrame, kept: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

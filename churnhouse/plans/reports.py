@@ -252,11 +252,14 @@ def purchase_status_breakdown(
     """Purchases of kept categories per status label, and those with a known
     contract."""
     kept = staged_purchase.filter(F.col("product_category").isin(*rules.kept_categories))
+    per_contract = kept.groupBy("product_status", "contract_id").agg(F.count(F.lit(1)).alias("_n"))
     known = core_contracts.select("contract_id").distinct().withColumn("_known", F.lit(True))
-    flagged = kept.join(known, "contract_id", "left")
+    flagged = per_contract.join(known, "contract_id", "left")
     return flagged.groupBy("product_status").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.count_if(F.col("_known").isNotNull()).alias("with_contract"),
+        F.sum("_n").cast("bigint").alias("purchases"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNotNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias(
+            "with_contract"
+        ),
     )
 
 
