@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.operators.joins import first_per_key
-from churnhouse.session import shared_dir
+from churnhouse.session import materialize
 
 CHAIN_SCHEMA = "id bigint, root bigint, depth bigint, dangling bigint"
 
@@ -39,14 +39,12 @@ def resolve_chains(nodes: DataFrame, node: str, previous: str) -> DataFrame:
     names an absent node. Nodes on or leading into a cycle get NULL root,
     depth and dangling.
     """
-    spark = nodes.sparkSession
-    shared_dir(spark)
     base = first_per_key(nodes.select(F.col(node).alias("id"), F.col(previous).alias("prev")), "id")
     present = base.select(F.col("id").alias("prev"), F.lit(True).alias("_present"))
     linked = base.join(present, "prev", "left").select(
         "id", "prev", F.when(F.col("_present"), F.col("prev")).alias("nxt")
     )
-    linked = linked.checkpoint()
+    linked = materialize(linked)
     targets = linked.filter(F.col("nxt").isNotNull()).select(F.col("nxt").alias("id")).distinct()
     members = linked.filter(F.col("nxt").isNotNull()).select("id").unionByName(targets).distinct()
     member_rows = linked.join(members, "id", "left_semi")
@@ -58,7 +56,8 @@ def resolve_chains(nodes: DataFrame, node: str, previous: str) -> DataFrame:
         F.coalesce("nxt", "id").alias("ptr"),
         F.when(F.col("nxt").isNull(), 0).otherwise(1).cast("bigint").alias("dist"),
         F.col("nxt").isNull().alias("done"),
-    ).checkpoint()
+    )
+    state = materialize(state)
 
     unresolved_before = state.filter(~F.col("done")).count()
     walked = 1  # links each unresolved node has walked so far
@@ -76,7 +75,7 @@ def resolve_chains(nodes: DataFrame, node: str, previous: str) -> DataFrame:
             (F.col("dist") + F.col("_dist2")).alias("dist"),
             F.col("_done2").alias("done"),
         )
-        state = state.filter(F.col("done")).unionByName(jumped).checkpoint()
+        state = materialize(state.filter(F.col("done")).unionByName(jumped))
         walked *= 2
         unresolved = state.filter(~F.col("done")).count()
         if unresolved == 0 or walked // 2 >= unresolved_before:

@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnhouse.session import shared_dir
+from churnhouse.session import materialize, shared_dir
 
 BUCKET = "store_bucket"
 
@@ -79,7 +79,7 @@ def merge_into_store(
         combined = current.unionByName(incoming_b)
         merged = _bucketed(latest_per_key(combined.drop(BUCKET), keys, order), keys, buckets)
         # Cut the lineage to the stored files before they are overwritten.
-        merged = merged.checkpoint()
+        merged = materialize(merged)
     else:
         merged = incoming_b
     (

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.plans.metrics import EXISTING, LOST
+from churnhouse.session import materialize
 
 NUMERIC_FEATURES = (
     "months_since_start",
@@ -97,8 +98,12 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def churn_propensity(customers: DataFrame, as_of) -> ChurnPropensity:
-    """Fit on all report contracts and score the existing ones."""
-    features = churn_features(customers, as_of)
+    """Fit on all report contracts and score the existing ones.
+
+    The features are checkpointed once to the shared folder: the fit passes
+    over them several times (indexing, scaling, optimiser iterations, scoring)
+    and would otherwise recompute the whole serving layer on each pass."""
+    features = materialize(churn_features(customers, as_of))
     model = fit_churn_propensity(features)
     existing = score(model, features.filter(F.col("lost_or_existing") == EXISTING))
     scores = existing.select(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every churnhouse job relies on. Adaptive execution re-plans joins
 # and coalesces partitions at run time, and splits skewed join partitions.
@@ -26,6 +27,23 @@ def build_session(app_name: str = "churnhouse", master: str | None = None, **con
     return builder.getOrCreate()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, computing it only once.
+
+    A reliable checkpoint writes the rows in a second pass after the job that
+    computes them; caching first lets that pass read the cache instead of
+    recomputing the plan. The cache is dropped once the files are written,
+    and the returned frame reads the checkpoint files, so its lineage is
+    short and survives lost executors.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
