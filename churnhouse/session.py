@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every churnhouse job relies on. Adaptive execution re-plans joins
@@ -28,20 +27,14 @@ def build_session(app_name: str = "churnhouse", master: str | None = None, **con
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared folder, computing it only once.
+    """Checkpoint ``df`` to the shared folder and return a frame reading it.
 
-    A reliable checkpoint writes the rows in a second pass after the job that
-    computes them; caching first lets that pass read the cache instead of
-    recomputing the plan. The cache is dropped once the files are written,
-    and the returned frame reads the checkpoint files, so its lineage is
-    short and survives lost executors.
+    The returned frame's lineage starts at the checkpoint files, so plans
+    built on it in a loop stay short, and recomputing a lost partition reads
+    files instead of replaying earlier work.
     """
     shared_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)
 
 
 def shared_dir(spark: SparkSession) -> str:
