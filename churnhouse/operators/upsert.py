@@ -1,14 +1,21 @@
 """Keyed upserts into a stored Parquet table, without a table format.
 
-The store is a Parquet folder partitioned by a hash bucket of the key. A
-merge rewrites only the buckets a delivery touches: their stored rows are
-combined with the delivery, one row per key survives (the greatest by the
-given order, then by the remaining columns, so the choice is reproducible),
-and the buckets are replaced with Spark's dynamic partition overwrite.
-Dynamic overwrite stages its files and swaps whole bucket folders at commit,
-so a merge that stops midway leaves the earlier buckets in place, and
-re-running it gives the same store. A delivery whose rows are all stored
-already writes nothing.
+The store is a Parquet folder partitioned by a hash bucket of the key, and
+each stored row carries a hash of its values. A merge first compares the
+delivery with the stored keys and row hashes of the buckets it touches (a
+few columns, read from the pruned bucket folders):
+
+* rows whose key is new are appended to their buckets; rows already stored
+  unchanged are skipped. This is the common case of a growing feed, and it
+  never rewrites stored data. Replaying it appends nothing, because the
+  replayed keys are then stored.
+* if some key arrives with different values, the touched buckets are
+  rewritten: stored and delivered rows are combined, one row per key
+  survives (the greatest by the given order, then by the remaining columns,
+  so the choice is reproducible), and the buckets are replaced with Spark's
+  dynamic partition overwrite, which stages its files and swaps whole bucket
+  folders at commit. A merge that stops midway leaves the earlier buckets in
+  place, and re-running it gives the same store.
 """
 
 from __future__ import annotations
@@ -22,18 +29,32 @@ from pyspark.sql import functions as F
 from churnhouse.session import materialize, shared_dir
 
 BUCKET = "store_bucket"
+ROW_HASH = "store_row_hash"
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored rows, or None when nothing was stored yet."""
     try:
-        return spark.read.parquet(path).drop(BUCKET)
+        return spark.read.parquet(path).drop(BUCKET, ROW_HASH)
     except AnalysisException:
         return None
 
 
 def _bucketed(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    """Add the bucket of each row's key and the hash of its values."""
+    return df.withColumns(
+        {
+            BUCKET: F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"),
+            ROW_HASH: F.xxhash64(*[F.col(c) for c in df.columns]),
+        }
+    )
+
+
+def _write(df: DataFrame, path: str, mode: str) -> None:
+    writer = df.repartition(BUCKET).write.mode(mode).partitionBy(BUCKET)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -65,28 +86,28 @@ def merge_into_store(
     incoming = latest_per_key(incoming, keys, order)
     stored = read_store(spark, path)
     incoming_b = _bucketed(incoming, keys, buckets)
-    if stored is not None:
-        touched = incoming_b.select(BUCKET).distinct()
-        # At most ``buckets`` rows, broadcast; as the store is partitioned by
-        # bucket, the semi join also prunes the untouched bucket folders.
-        current = (
-            spark.read.parquet(path)
-            .join(F.broadcast(touched), BUCKET, "left_semi")
-            .select(*columns, BUCKET)
-        )
-        if incoming_b.subtract(current).isEmpty():
-            return stored.select(*columns)
-        combined = current.unionByName(incoming_b)
-        merged = _bucketed(latest_per_key(combined.drop(BUCKET), keys, order), keys, buckets)
-        # Cut the lineage to the stored files before they are overwritten.
-        merged = materialize(merged)
-    else:
-        merged = incoming_b
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    if stored is None:
+        _write(incoming_b, path, "overwrite")
+        return spark.read.parquet(path).select(*columns)
+    touched = incoming_b.select(BUCKET).distinct()
+    # At most ``buckets`` rows, broadcast; as the store is partitioned by
+    # bucket, the semi join also prunes the untouched bucket folders.
+    current = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
+    stored_keys = current.select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col(ROW_HASH).alias("_s_hash"))
+    on = F.lit(True)
+    for k in keys:
+        on = on & F.col(k).eqNullSafe(F.col(f"_s_{k}"))
+    compared = incoming_b.join(stored_keys, on, "left")
+    is_new = F.col("_s_hash").isNull()
+    if compared.filter(~is_new & (F.col(ROW_HASH) != F.col("_s_hash"))).isEmpty():
+        fresh = compared.filter(is_new).select(*columns, BUCKET, ROW_HASH)
+        fresh = materialize(fresh)
+        if not fresh.isEmpty():
+            _write(fresh, path, "append")
+        return spark.read.parquet(path).select(*columns)
+    combined = current.select(*columns).unionByName(incoming.select(*columns))
+    merged = _bucketed(latest_per_key(combined, keys, order), keys, buckets)
+    # Cut the lineage to the stored files before they are overwritten.
+    merged = materialize(merged)
+    _write(merged, path, "overwrite")
     return spark.read.parquet(path).select(*columns)
