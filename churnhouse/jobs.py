@@ -170,7 +170,12 @@ def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def layer_documentation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return wh.layer_documentation(spark, layers(spark, source_dir))
+    """Publish the staged views with their column descriptions and return the
+    descriptions, key roles and lineage of every object of every layer.
+    Stored tables receive theirs whenever they are written."""
+    L = layers(spark, source_dir)
+    wh.publish_staging(L)
+    return wh.layer_documentation(spark, L)
 
 
 # --------------------------------------------------------------- core layer

@@ -49,6 +49,7 @@ def invoice(iid, cid, gross):
 
 @pytest.fixture(scope="module")
 def model(spark):
+    # Contracts, purchases and invoices made up for the test.
     contracts = spark.createDataFrame(
         [
             contract(1, D(2023, 1, 31), D(2023, 5, 1)),
@@ -84,6 +85,8 @@ def model(spark):
 def test_customer_report(model):
     rows = {r["contract_id"]: r for r in customer_report(model).collect()}
     assert sorted(rows) == [1, 2, 3, 4, 5]
+    # contract: (tenure, purchase tenure, purchases, turnover, weighted count,
+    # churn status, cause, first letters of the five bins)
     expected = {
         1: (4, 3, 1, Decimal("1000"), Decimal("1.00"), "lost", "left due to product cancellation", "baaba"),
         2: (None, 150, 2, Decimal("4000"), Decimal("0.50"), "existing", None, "-fbba"),
@@ -91,7 +94,7 @@ def test_customer_report(model):
         4: (9, 6, 1, Decimal("0"), None, "existing", None, "cbaa-"),
         5: (156, 156, 1, Decimal("300000"), Decimal("0.00"), "lost", None, "ggafg"),
     }
-    for cid, (m2, m6, m4, m3, m7, m8, m11, bins) in expected.items():
+    for cid, want in expected.items():
         r = rows[cid]
         got_bins = "".join(
             (r[c] or "-")[:1]
@@ -113,7 +116,7 @@ def test_customer_report(model):
             r["impact_of_product_cancellation_to_customer"],
             got_bins,
         )
-        assert got == (m2, m6, m4, m3, m7, m8, m11, bins), cid
+        assert got == want, cid
 
 
 def test_product_lifetime_ignores_orphans(model):

@@ -36,6 +36,7 @@ def test_invoice_merge_in_batches_is_idempotent(spark, source):
 def test_newest_delivery_wins(spark):
     store = tempfile.mkdtemp(prefix="store-") + "/contract"
     schema = "id_contract bigint, contract_status string, load_date date"
+    # Two deliveries made up for the test; contract 2 changes in the later one.
     first = spark.createDataFrame(
         [(1, "active", "2024-11-15"), (2, "active", "2024-11-15")], "id_contract bigint, contract_status string, load_date string"
     ).withColumn("load_date", F.to_date("load_date"))
