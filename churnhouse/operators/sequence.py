@@ -2,16 +2,18 @@
 
 ``row_number() OVER (PARTITION BY key ORDER BY ...)`` sends every row of a key
 to one task; when one key holds a third of the data, that task is the whole
-job. Here a key's rows are cut into blocks by a coarse ordering column (for
-invoices, the issue date), and the numbering is done in two steps that never
-hold more than one block in a task:
+job. Here a key's rows are cut into blocks: by a coarse ordering column (for
+invoices, the issue day) and, within it, by ranges of the first tie-break
+column (for invoices, ranges of invoice ids). The numbering is done in two
+steps that never hold more than one block in a task:
 
 1. Block sizes are counted per ``(key, block)`` (an aggregation that combines
    partially before its shuffle), and each block's offset is the running sum
    of the sizes of the key's earlier blocks. That window holds one row per
-   block of a key, a count bounded by the calendar, not by the data.
+   block of a key: days of the calendar times id ranges, not data rows.
 2. Rows are numbered within their block and shifted by the block's offset.
 
+Only copies of one row (equal in key, day and id) always share a block.
 Every step is deterministic, so a recomputed partition (after a lost
 executor) numbers its rows the same way.
 """
@@ -23,32 +25,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-# Block value given to rows whose block date is NULL; below every real day,
+# Block value given to NULL block or split values; below every real value,
 # so such rows come first.
-_NULL_BLOCK = -(2**40)
+_NULL_BLOCK = -(2**62)
 
 
-def number_within(df: DataFrame, key: str, block: str, tiebreak: Sequence[Column], out: str) -> DataFrame:
+def number_within(
+    df: DataFrame,
+    key: str,
+    block: str,
+    tiebreak: Sequence[Column],
+    out: str,
+    split: str | None = None,
+    split_size: int = 100_000,
+) -> DataFrame:
     """Add ``out`` = 1, 2, ... within each ``key`` in order of the date column
     ``block`` (NULL first) then ``tiebreak``. Rows equal in all of them take
     their numbers in any order; NULL keys form one group.
 
+    ``split`` names a numeric column that ``tiebreak`` orders by first
+    (ascending, NULL first); blocks are then also cut into ranges of
+    ``split_size`` of its values.
+
     The grouping columns are plain columns computed once, so the numbering
     window and the offset join share one hash partitioning of the rows.
     """
-    keyed = df.withColumns(
-        {
-            "_k": F.coalesce(F.col(key), F.lit(0).cast(df.schema[key].dataType)),
-            "_kn": F.col(key).isNull(),
-            "_b": F.coalesce(F.unix_date(F.col(block)).cast("bigint"), F.lit(_NULL_BLOCK)),
-        }
-    )
-    sizes = keyed.groupBy("_k", "_kn", "_b").agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy("_k", "_kn").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_k", "_kn", "_b", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_k", "_kn", "_b").orderBy(*tiebreak)))
-    joined = local.join(offsets, ["_k", "_kn", "_b"], "inner")
+    parts = {
+        "_k": F.coalesce(F.col(key), F.lit(0).cast(df.schema[key].dataType)),
+        "_kn": F.col(key).isNull(),
+        "_b": F.coalesce(F.unix_date(F.col(block)).cast("bigint"), F.lit(_NULL_BLOCK)),
+        "_s": F.lit(0).cast("bigint"),
+    }
+    if split is not None:
+        parts["_s"] = F.coalesce(F.floor(F.col(split) / split_size).cast("bigint"), F.lit(_NULL_BLOCK))
+    keyed = df.withColumns(parts)
+    blocks = ["_k", "_kn", "_b", "_s"]
+    sizes = keyed.groupBy(*blocks).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy("_k", "_kn").orderBy("_b", "_s").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*blocks, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy(*blocks).orderBy(*tiebreak)))
+    joined = local.join(offsets, blocks, "inner")
     return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
-        "_k", "_kn", "_b", "_local", "_offset"
+        *blocks, "_local", "_offset"
     )

@@ -92,12 +92,18 @@ def core_invoice(staged_invoice: DataFrame, core_contracts: DataFrame, rules: Ru
     """Kept invoices with a per-contract sequence number by issue date (NULL
     dates first, ties broken by invoice id).
 
-    The sequence is numbered per contract and issue day, so a contract
-    holding a large share of all invoices is still spread over many tasks.
+    The sequence is numbered in blocks of one contract, issue day and range
+    of invoice ids, so a contract holding a large share of all invoices is
+    still spread over many tasks.
     """
     shaped = kept_invoices(staged_invoice, core_contracts, rules)
     numbered = number_within(
-        shaped, "contract_id", "date_issue", [F.col("invoice_id").asc_nulls_first()], "invoice_order"
+        shaped,
+        "contract_id",
+        "date_issue",
+        [F.col("invoice_id").asc_nulls_first()],
+        "invoice_order",
+        split="invoice_id",
     )
     return numbered.select(*shaped.columns, "invoice_order")
 

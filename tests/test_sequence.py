@@ -21,3 +21,15 @@ def test_number_within_matches_row_number(spark):
     want = df.withColumn("e", F.row_number().over(Window.partitionBy("k").orderBy(F.col("d").asc_nulls_first(), "id")))
     assert got.count() == 3000
     assert got.join(want, "id").filter("n != e").count() == 0
+
+
+def test_split_blocks_keep_the_order(spark):
+    rng = random.Random(4)
+    rows = [(1 if i % 2 else rng.randint(2, 5), dt.date(2021, 1, 1 + i % 3), rng.randint(0, 50), i) for i in range(2000)]
+    rows += [(1, dt.date(2021, 1, 1), None, 5000), (1, None, 7, 5001)]
+    df = spark.createDataFrame(rows, "k long, d date, v long, id long")
+    got = number_within(df, "k", "d", [F.col("v").asc_nulls_first(), F.col("id")], "n", split="v", split_size=7)
+    want = df.withColumn(
+        "e", F.row_number().over(Window.partitionBy("k").orderBy(F.col("d").asc_nulls_first(), F.col("v").asc_nulls_first(), "id"))
+    )
+    assert got.join(want, "id").filter("n != e").count() == 0
