@@ -29,6 +29,7 @@ RULES: Rules = DEFAULT_RULES
 
 
 def layers(spark: SparkSession, source_dir: str, rules: Rules = RULES) -> Layers:
+    """All warehouse layers over the extracts in ``source_dir``, built lazily."""
     return Layers(read_extracts(spark, source_dir), rules)
 
 
@@ -56,6 +57,7 @@ def raw_schema_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def raw_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every column of every raw extract (the text 'NULL' is a value)."""
     raw = read_extracts(spark, source_dir).as_dict()
     parts = [
         dq.null_counts(df).select(F.lit(name).alias("table_name"), "column_name", "total_rows", "null_rows")
@@ -65,14 +67,17 @@ def raw_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_invoice_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice ids delivered in more than one row, with their row counts."""
     return dq.duplicate_keys(read_extracts(spark, source_dir).invoice, ["id_invoice"])
 
 
 def duplicate_product_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The full lookup rows behind repeated product ids, to choose a cleaning rule."""
     return dq.duplicate_rows(read_extracts(spark, source_dir).product, ["id_product"])
 
 
 def orphan_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw purchases whose contract is missing from the contract extract."""
     raw = read_extracts(spark, source_dir)
     return dq.orphans(raw.product_purchase, raw.contract, "id_contract", "id_contract").select(
         "id_package", "id_contract"
@@ -80,26 +85,33 @@ def orphan_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unexpected_invoice_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice type codes outside the documented ones, with their row counts."""
     return dq.unexpected_values(read_extracts(spark, source_dir).invoice, "invoice_type", list(INVOICE_TYPES))
 
 
 def previous_invoice_repeat_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earlier invoices named as replaced by more than one row, NULL included."""
     return dq.repeat_profile(read_extracts(spark, source_dir).invoice, "id_invoice_old")
 
 
 def referential_integrity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matched and orphan child rows for every reference between the extracts."""
     return suites.referential_integrity_summary(spark, layers(spark, source_dir))
 
 
 def product_category_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every category spelling of the product lookup and whether the core keeps it."""
     return reports.product_category_domain(read_extracts(spark, source_dir).product, RULES)
 
 
 def late_invoice_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days after issue invoices are booked, in bands, to size lateness allowances."""
     return reports.late_invoice_profile(read_extracts(spark, source_dir).invoice)
 
 
 def orphan_invoice_boundary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Highest orphan contract ids of invoices beside the lowest known contract ids:
+    orphans come from the contract extract's time cut-off."""
     raw = read_extracts(spark, source_dir)
     return dq.orphan_boundary(raw.invoice.select("invoice_id_contract"), raw.contract.select("id_contract"), 10)
 
@@ -113,40 +125,49 @@ def _staged(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def stage_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged branch lookup, published as a view."""
     return _staged(spark, source_dir, "stage_branch")
 
 
 def stage_package_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged purchase-status lookup, published as a view."""
     return _staged(spark, source_dir, "stage_package_status")
 
 
 def stage_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged package-template lookup, published as a view."""
     return _staged(spark, source_dir, "stage_product")
 
 
 def stage_contract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged contracts, published as a view."""
     return _staged(spark, source_dir, "stage_contract")
 
 
 def stage_invoice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged invoices, published as a view."""
     return _staged(spark, source_dir, "stage_invoice")
 
 
 def stage_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged purchases with status and product attributes, published as a view."""
     return _staged(spark, source_dir, "stage_purchase")
 
 
 def staging_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging-layer checks as one stored summary."""
     df = suites.staging_quality_suite(spark, layers(spark, source_dir))
     return wh._store(df, _root(spark, source_dir), "quality", "quality", "staging_quality_suite")
 
 
 def raw_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw-layer checks as one stored summary; findings never stop the run."""
     df = suites.raw_quality_suite(spark, layers(spark, source_dir))
     return wh._store(df, _root(spark, source_dir), "quality", "quality", "raw_quality_suite")
 
 
 def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of each entity in the raw, staging and core layers."""
     L = layers(spark, source_dir)
     frames = [
         ("branch", "L0", L.raw.branch),
@@ -186,14 +207,17 @@ def _core_table(spark: SparkSession, source_dir: str, name: str, df: DataFrame)
 
 
 def core_contract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the core contract table (registered contracts, filled start)."""
     return _core_table(spark, source_dir, "core_contract", layers(spark, source_dir).core_contract)
 
 
 def core_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the core product table (kept categories only)."""
     return _core_table(spark, source_dir, "core_product", layers(spark, source_dir).core_product)
 
 
 def core_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the core purchase table (kept categories, filled ends, gross price)."""
     return _core_table(spark, source_dir, "core_purchase", layers(spark, source_dir).core_purchase)
 
 
@@ -205,50 +229,60 @@ def core_invoice(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def contract_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net invoiced turnover of every core contract (NULL without invoices)."""
     return layers(spark, source_dir).contract_turnover
 
 
 def core_invoice_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept plus independently rejected invoice rows equal the staged rows."""
     L = layers(spark, source_dir)
     return core.invoice_reconciliation(L.stage_invoice, L.invoices_for_turnover, L.core_contract)
 
 
 def core_purchase_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept plus independently rejected purchase rows equal the staged rows."""
     L = layers(spark, source_dir)
     return core.category_reconciliation(L.stage_purchase, L.core_purchase, L.rules)
 
 
 def core_product_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept plus independently rejected product rows equal the staged rows."""
     L = layers(spark, source_dir)
     return core.category_reconciliation(L.stage_product, L.core_product, L.rules)
 
 
 def core_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Core-layer checks (keys, NULLs, orphans, reconciliation) as one stored summary."""
     L = layers(spark, source_dir)
     df = suites.core_quality_suite(spark, L)
     return wh._store(df, _root(spark, source_dir), "quality", "quality", "core_quality_suite")
 
 
 def orphan_purchase_boundary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Highest orphan contract ids of core purchases beside the lowest core contract ids."""
     L = layers(spark, source_dir)
     return dq.orphan_boundary(L.core_purchase.select("contract_id"), L.core_contract.select("contract_id"), 10)
 
 
 def purchase_status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept-category purchases per status label, and those of known contracts."""
     L = layers(spark, source_dir)
     return reports.purchase_status_breakdown(L.stage_purchase, L.core_contract, L.rules)
 
 
 def monthly_net_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net and gross turnover, invoices and contracts per issue month."""
     return reports.monthly_net_turnover(layers(spark, source_dir).invoices_for_turnover)
 
 
 def branch_turnover_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net turnover per contract branch and issue year."""
     L = layers(spark, source_dir)
     return reports.branch_turnover_by_year(L.invoices_for_turnover, L.core_contract, L.stage_branch)
 
 
 def contract_invoice_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per contract: invoices, first and latest issue, and the longest gap between issues."""
     return reports.contract_invoice_sequence(layers(spark, source_dir).invoices_for_turnover)
 
 
@@ -261,45 +295,53 @@ def _contracts(spark: SparkSession, source_dir: str, with_turnover: bool = True)
 
 
 def contract_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per report contract: first purchase start and last purchase end, with fallbacks."""
     return _contracts(spark, source_dir, False).select(
         "contract_id", "contract_valid_from", "min_product_valid_from", "max_product_valid_to"
     )
 
 
 def churn_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lost or existing, per report contract."""
     return _contracts(spark, source_dir, False).select(
         "contract_id", "contract_valid_to", "max_product_valid_to", "lost_or_existing"
     )
 
 
 def contract_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contract tenure in calendar months and its bin, per report contract."""
     return _contracts(spark, source_dir, False).select(
         "contract_id", "contract_length_in_months", "contract_length_in_months_category"
     )
 
 
 def purchase_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months a report contract held products (150 when unlimited) and its bin."""
     return _contracts(spark, source_dir, False).select(
         "contract_id", "product_purchase_length_in_months", "product_purchase_length_category"
     )
 
 
 def churn_cause(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each lost contract left: its last products were discontinued, or not."""
     return _contracts(spark, source_dir, False).select(
         "contract_id", "lost_or_existing", "impact_of_product_cancellation_to_customer"
     )
 
 
 def product_lifetime(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: earliest and latest purchase end, and whether it is discontinued."""
     return layers(spark, source_dir).churn_model_without_turnover.lifetime
 
 
 def product_lifetime_by_start(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: first purchase start, last purchase end and purchases still active."""
     L = layers(spark, source_dir)
     return metrics.product_lifetime_by_start(metrics.report_purchases(L.core_purchase, L.core_contract), L.rules)
 
 
 def discontinuation_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per report purchase: whether its discontinued product made the customer leave."""
     effects = metrics.purchase_effects(layers(spark, source_dir).churn_model_without_turnover)
     return effects.select(
         "product_purchase_id",
@@ -312,6 +354,7 @@ def discontinuation_effect(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def purchase_intensity_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per report contract: purchases, purchases per 1,000 USD of turnover, and bins."""
     return _contracts(spark, source_dir).select(
         "contract_id",
         "product_purchase_count",
@@ -322,22 +365,26 @@ def purchase_intensity_metrics(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def contract_turnover_bins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per report contract: net turnover and its bin."""
     return _contracts(spark, source_dir).select(
         "contract_id", "contract_turnover_wo_vat_usd", "contract_turnover_wo_vat_category"
     )
 
 
 def purchase_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the serving table with one row per purchase of a known contract."""
     df = layers(spark, source_dir).purchase_report
     return wh._store(df, _root(spark, source_dir), "L3", "serving", "purchase_report")
 
 
 def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the serving table with one row per report contract."""
     df = layers(spark, source_dir).customer_report
     return wh._store(df, _root(spark, source_dir), "L3", "serving", "customer_report")
 
 
 def serving_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export both serving tables as CSV files with a header row for dashboards."""
     L = layers(spark, source_dir)
     return wh.export_serving(
         spark, {"purchase_report": L.purchase_report, "customer_report": L.customer_report}, _root(spark, source_dir)
@@ -348,64 +395,79 @@ def serving_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def churn_turnover_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lost and existing customers and the net turnover each group brought."""
     return reports.churn_turnover_summary(_contracts(spark, source_dir))
 
 
 def churn_profile_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts, lost contracts and churn share per branch."""
     L = layers(spark, source_dir)
     return reports.churn_profile_by_branch(L.churn_model_without_turnover.contracts, L.stage_branch)
 
 
 def churn_by_loss_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lost contracts per calendar month of loss."""
     return reports.churn_by_loss_month(_contracts(spark, source_dir, False), RULES)
 
 
 def tenure_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median and mean contract and purchase tenure of lost and existing customers."""
     return reports.tenure_summary(_contracts(spark, source_dir, False))
 
 
 def purchase_intensity_by_bin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts, lost contracts, purchases and turnover per purchase-intensity bin."""
     return reports.purchase_intensity_by_bin(_contracts(spark, source_dir))
 
 
 def product_discontinuation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: last valid date, discontinued or not, and the contracts lost through it."""
     L = layers(spark, source_dir)
     return reports.product_discontinuation(L.churn_model_without_turnover, L.core_product)
 
 
 def top_products_by_lost_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products whose discontinuation lost the most customers."""
     return reports.top_products_by_lost_contracts(product_discontinuation(spark, source_dir), 10)
 
 
 def churn_cause_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lost customers split by cause, with each cause's share."""
     return reports.churn_cause_summary(_contracts(spark, source_dir, False))
 
 
 def registration_cohort_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lost and existing report contracts per month of registration."""
     return reports.registration_cohort_churn(_contracts(spark, source_dir, False))
 
 
 def end_reason_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts and lost contracts per normalised end reason."""
     return reports.end_reason_profile(_contracts(spark, source_dir, False))
 
 
 def churn_by_tenure_bin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts, lost contracts and churn share per contract-tenure bin."""
     return reports.churn_by_tenure_bin(_contracts(spark, source_dir, False))
 
 
 def payment_delay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per issue year: issued, paid, late-paid and unpaid invoices and days to pay."""
     return reports.payment_delay_profile(layers(spark, source_dir).stage_invoice)
 
 
 def approx_invoiced_contracts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices and an estimate of distinct invoiced contracts per local issue month."""
     return estimates.approx_invoiced_contracts_by_month(read_extracts(spark, source_dir).invoice, RULES)
 
 
 def approx_tenure_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate tenure quartiles of lost and existing customers."""
     return estimates.approx_tenure_quantiles(_contracts(spark, source_dir, False))
 
 
 def approx_invoice_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of gross amounts per invoice type."""
     return estimates.approx_invoice_value_quantiles(layers(spark, source_dir).stage_invoice)
 
 
@@ -418,6 +480,7 @@ def churn_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def invoice_replacement_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each invoice's original (root), chain depth and dangling link; cycles get NULL."""
     chains = resolve_chains(read_extracts(spark, source_dir).invoice, "id_invoice", "id_invoice_old")
     return chains.select(
         F.col("id").alias("id_invoice"),
@@ -428,6 +491,7 @@ def invoice_replacement_chains(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def invoice_chain_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per original invoice: members, depth and heads of its replacement tree."""
     invoice = read_extracts(spark, source_dir).invoice
     chains = resolve_chains(invoice, "id_invoice", "id_invoice_old")
     return chain_summary(chains, invoice, "id_invoice", "id_invoice_old").select(
@@ -464,18 +528,21 @@ def _invoice_stream(spark: SparkSession, source_dir: str):
 
 
 def invoice_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the invoice feed into the deduplicated invoice store; returns the store."""
     paths = _stream_paths(spark, source_dir)
     streams.ingest_invoices(spark, _invoice_stream(spark, source_dir), paths, RULES)
     return streams.stored_invoices(spark, paths)
 
 
 def invoice_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the invoice feed; returns the rows that failed validation, with the reason."""
     paths = _stream_paths(spark, source_dir)
     streams.ingest_invoices(spark, _invoice_stream(spark, source_dir), paths, RULES)
     return streams.quarantined_invoices(spark, paths)
 
 
 def stream_contract_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep each core contract's invoice count and net turnover current from the feed."""
     paths = _stream_paths(spark, source_dir)
     contracts = layers(spark, source_dir).core_contract
     streams.stream_contract_turnover(spark, _invoice_stream(spark, source_dir), contracts, paths, RULES)
@@ -485,6 +552,7 @@ def stream_contract_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_monthly_invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running invoice counts and gross amounts per issue month and type from the feed."""
     paths = _stream_paths(spark, source_dir)
     streams.stream_monthly_invoice_totals(spark, _invoice_stream(spark, source_dir), paths, RULES)
     return streams.stored_totals(
@@ -499,4 +567,5 @@ def stream_monthly_invoice_totals(spark: SparkSession, source_dir: str) -> DataF
 
 
 def warehouse_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild every layer in order and the quality suites; rows per published object."""
     return wh.full_refresh(spark, source_dir, _root(spark, source_dir), RULES)
