@@ -56,8 +56,11 @@ def register_table(
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     comment = f" COMMENT '{_quote(description)}'" if description else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{_quote(path)}'{comment}")
-    spark.catalog.refreshTable(qualified.replace("`", ""))
+    # The entry is external (it names a location), so dropping it forgets
+    # only the catalog entry, never the files; re-creating it points the name
+    # at this write even when an earlier one came from another folder.
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{_quote(path)}'{comment}")
 
 
 def publish_view(df: DataFrame, name: str, column_docs: Mapping[str, str] | None = None) -> DataFrame:
