@@ -355,7 +355,7 @@ SELECT CAST(date_trunc('month', registred_date) AS DATE) AS cohort_month, count(
 FROM customer_report GROUP BY 1
 """
 END_REASON_PROFILE_SQL = LAYERS_CTE + """
-SELECT lower(trim(registration_end_reason)) AS reason, count(*) AS contracts,
+SELECT lower(regexp_replace(registration_end_reason, '^\\s+|\\s+$', '', 'g')) AS reason, count(*) AS contracts,
        count(*) FILTER (WHERE lost_or_existing = 'lost') AS lost_contracts
 FROM customer_report GROUP BY 1
 """

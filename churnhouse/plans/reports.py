@@ -180,7 +180,8 @@ def registration_cohort_churn(customers: DataFrame) -> DataFrame:
 
 def end_reason_profile(customers: DataFrame) -> DataFrame:
     """Contracts and lost contracts per normalised end reason."""
-    reason = F.lower(F.trim(F.col("registration_end_reason")))
+    # Leading and trailing white space of any kind (spaces, tabs, line breaks).
+    reason = F.lower(F.regexp_replace(F.col("registration_end_reason"), r"^\s+|\s+$", ""))
     return customers.groupBy(reason.alias("reason")).agg(
         F.count(F.lit(1)).alias("contracts"),
         F.count_if(_is_lost()).alias("lost_contracts"),
