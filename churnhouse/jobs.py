@@ -451,6 +451,11 @@ def churn_by_tenure_bin(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.churn_by_tenure_bin(_contracts(spark, source_dir, False))
 
 
+def last_product_type_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts and lost contracts per type of their last products."""
+    return reports.last_product_type_churn(layers(spark, source_dir).churn_model_without_turnover)
+
+
 def payment_delay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per issue year: issued, paid, late-paid and unpaid invoices and days to pay."""
     return reports.payment_delay_profile(layers(spark, source_dir).stage_invoice)

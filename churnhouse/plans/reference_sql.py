@@ -679,6 +679,16 @@ SELECT CAST(year(date_issue) AS INTEGER) AS issue_year, count(*) AS issued_invoi
 FROM stage_invoice WHERE flag_invoice_issued GROUP BY 1
 """
 
+LAST_PRODUCT_TYPE_CHURN_SQL = LAYERS_CTE + """
+SELECT product_type, count(*) AS contracts, count(*) FILTER (WHERE lost_or_existing = 'lost') AS lost_contracts,
+       CAST(count(*) FILTER (WHERE lost_or_existing = 'lost') AS DOUBLE) / count(*) AS lost_share
+FROM (SELECT DISTINCT p.product_type, e.contract_id, m.lost_or_existing
+      FROM purchase_effect e JOIN report_purchase p ON e.product_purchase_id = p.product_purchase_id
+      JOIN contract_metrics m ON e.contract_id = m.contract_id
+      WHERE e.is_last_product)
+GROUP BY product_type
+"""
+
 
 def _raw_null_profile_sql() -> str:
     parts = []

@@ -318,3 +318,15 @@ def payment_delay_profile(staged_invoice: DataFrame) -> DataFrame:
         F.avg(days.cast("double")).alias("avg_days_to_pay"),
         F.max(days).alias("max_days_to_pay"),
     )
+
+
+def last_product_type_churn(model: ChurnModel) -> DataFrame:
+    """Per product type of a contract's last purchases: contracts and lost
+    contracts. A contract whose tied last purchases have several types counts
+    once under each of them."""
+    effects = purchase_effects(model).filter(F.col("is_last_product"))
+    per_contract = effects.select("product_type", "contract_id", "lost_or_existing").distinct()
+    return per_contract.groupBy("product_type").agg(
+        F.count(F.lit(1)).alias("contracts"),
+        F.count_if(_is_lost()).alias("lost_contracts"),
+    ).withColumn("lost_share", (F.col("lost_contracts") / F.col("contracts")).cast("double"))
