@@ -46,16 +46,17 @@ def shared_dir(spark: SparkSession) -> str:
     one machine is invisible to the others.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
     if path:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(path)
         return path.rstrip("/")
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if context_dir:
+        # The context adds a folder of its own below the configured one.
+        return context_dir.rstrip("/").rsplit("/", 1)[0]
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="churnhouse-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path

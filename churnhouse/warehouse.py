@@ -33,6 +33,9 @@ from churnhouse.sources.raw import Extracts, extract_path, read_extract
 from churnhouse.sources.store import publish_view, write_table
 
 WAREHOUSE_DIR_CONF = "churnhouse.warehouse.dir"
+# Version of the stored layout (tables, stores, stream progress). A change of
+# layout bumps it, so new code never resumes from folders it cannot read.
+LAYOUT_VERSION = 1
 STAGED_VIEWS = (
     "stage_branch",
     "stage_package_status",
@@ -56,7 +59,7 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     warehouse, so two sources never overwrite each other's tables."""
     base = spark.conf.get(WAREHOUSE_DIR_CONF, None) or f"{shared_dir(spark)}/churnhouse-warehouse"
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/{tag}"
+    return f"{base.rstrip('/')}/v{LAYOUT_VERSION}/{tag}"
 
 
 def _store(df: DataFrame, root: str, layer: str, folder: str, name: str) -> DataFrame:

@@ -21,10 +21,13 @@ def spark():
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
-            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="churnhouse-test-"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="churnhouse-test-"))
+    # Each test session gets its own warehouse folder.
+    session.conf.set("churnhouse.warehouse.dir", tempfile.mkdtemp(prefix="churnhouse-test-warehouse-"))
     yield session
     session.stop()
 
