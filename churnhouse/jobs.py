@@ -524,8 +524,9 @@ def contract_delivery_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_into_store(spark, path, delivery, ["id_contract"], ["load_date"], RULES.store_buckets)
 
 
-def _stream_paths(spark: SparkSession, source_dir: str) -> streams.StreamPaths:
-    return streams.StreamPaths(f"{_root(spark, source_dir)}/streams")
+def _stream_paths(spark: SparkSession, source_dir: str, job: str) -> streams.StreamPaths:
+    # One folder per job, so jobs that read the same feed never share progress.
+    return streams.StreamPaths(f"{_root(spark, source_dir)}/streams/{job}")
 
 
 def _invoice_stream(spark: SparkSession, source_dir: str):
@@ -534,21 +535,21 @@ def _invoice_stream(spark: SparkSession, source_dir: str):
 
 def invoice_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the invoice feed into the deduplicated invoice store; returns the store."""
-    paths = _stream_paths(spark, source_dir)
+    paths = _stream_paths(spark, source_dir, "invoice_stream_ingest")
     streams.ingest_invoices(spark, _invoice_stream(spark, source_dir), paths, RULES)
     return streams.stored_invoices(spark, paths)
 
 
 def invoice_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the invoice feed; returns the rows that failed validation, with the reason."""
-    paths = _stream_paths(spark, source_dir)
+    paths = _stream_paths(spark, source_dir, "invoice_quarantine")
     streams.ingest_invoices(spark, _invoice_stream(spark, source_dir), paths, RULES)
     return streams.quarantined_invoices(spark, paths)
 
 
 def stream_contract_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep each core contract's invoice count and net turnover current from the feed."""
-    paths = _stream_paths(spark, source_dir)
+    paths = _stream_paths(spark, source_dir, "stream_contract_turnover")
     contracts = layers(spark, source_dir).core_contract
     streams.stream_contract_turnover(spark, _invoice_stream(spark, source_dir), contracts, paths, RULES)
     return streams.stored_totals(
@@ -558,7 +559,7 @@ def stream_contract_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_monthly_invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running invoice counts and gross amounts per issue month and type from the feed."""
-    paths = _stream_paths(spark, source_dir)
+    paths = _stream_paths(spark, source_dir, "stream_monthly_invoice_totals")
     streams.stream_monthly_invoice_totals(spark, _invoice_stream(spark, source_dir), paths, RULES)
     return streams.stored_totals(
         spark,
