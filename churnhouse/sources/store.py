@@ -54,7 +54,10 @@ def register_table(
 ) -> None:
     qualified = f"`{database}`.`{name}`" if database else f"`{name}`"
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        # Tables name their own locations; the database folder only needs to
+        # lie in the warehouse rather than in the working directory.
+        folder = path.rstrip("/").rsplit("/", 1)[0]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{_quote(folder)}'")
     comment = f" COMMENT '{_quote(description)}'" if description else ""
     # The entry is external (it names a location), so dropping it forgets
     # only the catalog entry, never the files; re-creating it points the name
