@@ -137,19 +137,27 @@ def reconcile(source: DataFrame, kept: DataFrame, reject_rule: Column) -> DataFr
     reject rule must equal the source rows.
 
     The reject rule is evaluated on ``source``; a NULL result counts as not
-    rejected, so rules should name NULL cases explicitly.
+    rejected, so rules should name NULL cases explicitly. Both inputs are
+    tagged and stacked, so all three counts come from one aggregation.
     """
-    src = source.agg(
-        F.count(F.lit(1)).alias("source_rows"),
-        F.count_if(F.coalesce(reject_rule, F.lit(False))).alias("rejected_rows"),
-    )
-    kept_rows = kept.agg(F.count(F.lit(1)).alias("kept_rows"))
-    return src.crossJoin(kept_rows).select(
-        "source_rows",
-        "kept_rows",
-        "rejected_rows",
-        ((F.col("kept_rows") + F.col("rejected_rows")) == F.col("source_rows")).alias("balanced"),
+    stacked = source.select(
+        F.lit(True).alias("_source"), F.coalesce(reject_rule, F.lit(False)).alias("_rejected")
+    ).unionByName(kept.select(F.lit(False).alias("_source"), F.lit(False).alias("_rejected")))
+    return balance(stacked.select("_source", "_rejected", F.lit(1).cast("bigint").alias("_n")))
+
+
+def balance(tagged: DataFrame) -> DataFrame:
+    """The reconciliation row from weighted, tagged rows: ``_source`` (a source
+    row, else a kept row), ``_rejected`` and the row weight ``_n``."""
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint")
+
+    counts = tagged.agg(
+        total(F.col("_source")).alias("source_rows"),
+        total(~F.col("_source")).alias("kept_rows"),
+        total(F.col("_source") & F.col("_rejected")).alias("rejected_rows"),
     )
+    return counts.withColumn("balanced", (F.col("kept_rows") + F.col("rejected_rows")) == F.col("source_rows"))
 
 
 def orphan_boundary(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnhouse.functions import gross_of_vat, net_of_vat, true_or_false
 from churnhouse.functions.codes import INVOICE_CODE
 from churnhouse.functions.money import MONEY_SUM
-from churnhouse.operators.quality import reconcile
+from churnhouse.operators.quality import balance, reconcile
 from churnhouse.operators.sequence import number_within
 from churnhouse.settings import DEFAULT_RULES, Rules
 
@@ -132,17 +132,11 @@ def invoice_reconciliation(staged_invoice: DataFrame, core_invoices: DataFrame,
     known = core_contracts.select("contract_id").distinct().withColumn("_known", F.lit(True))
     flagged = per_contract.join(known, "contract_id", "left")
     rejected = F.col("_bad_row") | F.col("contract_id").isNull() | F.col("_known").isNull()
-    counts = flagged.agg(
-        F.sum("_n").cast("bigint").alias("source_rows"),
-        F.coalesce(F.sum(F.when(rejected, F.col("_n"))), F.lit(0)).cast("bigint").alias("rejected_rows"),
-    )
-    kept = core_invoices.agg(F.count(F.lit(1)).alias("kept_rows"))
-    return counts.crossJoin(kept).select(
-        F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"),
-        "kept_rows",
-        "rejected_rows",
-        ((F.col("kept_rows") + F.col("rejected_rows")) == F.coalesce("source_rows", F.lit(0))).alias("balanced"),
+    source_rows = flagged.select(F.lit(True).alias("_source"), rejected.alias("_rejected"), "_n")
+    kept_rows = core_invoices.select(
+        F.lit(False).alias("_source"), F.lit(False).alias("_rejected"), F.lit(1).cast("bigint").alias("_n")
     )
+    return balance(source_rows.unionByName(kept_rows))
 
 
 def category_reconciliation(staged: DataFrame, kept: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

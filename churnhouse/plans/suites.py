@@ -92,10 +92,10 @@ def staging_quality_suite(spark: SparkSession, layers: Layers) -> DataFrame:
         staged = getattr(layers, name)
         parts.append(labelled(duplicate_key_count(staged, key), name, "duplicate_key"))
         parts.append(_nulls(staged, name, {"null_key": key}))
-        removed = raw[raw_table].agg(F.count(F.lit(1)).alias("_raw")).crossJoin(
-            staged.agg(F.count(F.lit(1)).alias("_staged"))
-        )
-        parts.append(labelled(removed.select((F.col("_raw") - F.col("_staged")).alias("failing_rows")), name, "rows_removed"))
+        # Raw rows count +1 and staged rows -1; the sum is the rows removed.
+        signed = raw[raw_table].select(F.lit(1).alias("_w")).unionByName(staged.select(F.lit(-1).alias("_w")))
+        removed = signed.agg(F.coalesce(F.sum("_w"), F.lit(0)).alias("failing_rows"))
+        parts.append(labelled(removed, name, "rows_removed"))
     purchase, invoice = layers.stage_purchase, layers.stage_invoice
     parts += [
         labelled(_orphan_count(purchase, layers.stage_contract, "contract_id", "contract_id"), "stage_purchase", "orphan_contract"),
