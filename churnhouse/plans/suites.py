@@ -122,7 +122,11 @@ CORE_KEYS = {
 def core_quality_suite(spark: SparkSession, layers: Layers, core: dict[str, DataFrame] | None = None) -> DataFrame:
     """Core checks; ``core`` may hold stored core tables to check instead of
     recomputing them."""
-    tables = {name: (core or {}).get(name, getattr(layers, name)) for name in CORE_KEYS}
+    # Checks of the invoice table need its rows, not its sequence numbers, so
+    # an unstored invoice table is checked before numbering.
+    computed = {name: getattr(layers, name) for name in ("core_contract", "core_product", "core_purchase")}
+    computed["core_invoice"] = layers.invoices_for_turnover
+    tables = {name: (core or {}).get(name, computed[name]) for name in CORE_KEYS}
     parts = []
     for name, key in CORE_KEYS.items():
         parts.append(labelled(duplicate_key_count(tables[name], key), name, "duplicate_key"))
