@@ -536,14 +536,14 @@ def _invoice_stream(spark: SparkSession, source_dir: str):
 def invoice_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the invoice feed into the deduplicated invoice store; returns the store."""
     paths = _stream_paths(spark, source_dir, "invoice_stream_ingest")
-    streams.ingest_invoices(spark, _invoice_stream(spark, source_dir), paths, RULES)
+    streams.ingest_invoices(spark, lambda: _invoice_stream(spark, source_dir), paths, RULES)
     return streams.stored_invoices(spark, paths)
 
 
 def invoice_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the invoice feed; returns the rows that failed validation, with the reason."""
     paths = _stream_paths(spark, source_dir, "invoice_quarantine")
-    streams.ingest_invoices(spark, _invoice_stream(spark, source_dir), paths, RULES)
+    streams.ingest_invoices(spark, lambda: _invoice_stream(spark, source_dir), paths, RULES)
     return streams.quarantined_invoices(spark, paths)
 
 

@@ -2,8 +2,9 @@
 
 Invoices are read as a file stream from a landing folder. Every query keeps
 its progress in a checkpoint folder, and every sink is idempotent per
-micro-batch (a keyed upsert, or a per-batch partition overwrite), so a
-restart that replays the last batch neither loses nor doubles rows.
+micro-batch (a per-batch partition overwrite, or a keyed upsert of absolute
+totals), so a restart that replays the last batch neither loses nor doubles
+rows.
 
 No watermark is set: late invoices, booked months after issue, must still
 count. The running aggregates therefore keep one state entry per group
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,46 +74,73 @@ def _run(query_builder, paths: StreamPaths, query: str, available_now: bool):
     return query
 
 
+def _write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write one micro-batch as its own ``batch_id`` partition. Dynamic
+    overwrite replaces only that partition, so a replayed batch replaces
+    itself instead of adding its rows twice."""
+    (
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(path)
+    )
+
+
 def ingest_invoices(
     spark: SparkSession,
-    stream: DataFrame,
+    stream_factory,
     paths: StreamPaths,
     rules: Rules = DEFAULT_RULES,
     available_now: bool = True,
 ):
-    """Validate each incoming invoice; upsert valid ones into the invoice store
-    (one row per id) and write invalid ones, with the reason, to quarantine.
-
-    Quarantine rows are written per micro-batch into a ``batch_id``
-    partition with dynamic overwrite, so a replayed batch replaces itself."""
+    """Validate incoming invoices: valid ones go to the invoice store once per
+    id, invalid ones, with the reason, to quarantine.
+
+    ``stream_factory()`` returns a new stream over the feed; two streaming
+    queries read it, each with its own progress. The valid rows are
+    deduplicated by id in the state store (``dropDuplicates``), so each
+    micro-batch costs work in proportion to the batch, not to the store, and
+    no watermark drops a late invoice. Both sinks write each micro-batch as its
+    own partition (see ``_write_batch``), which makes a replay after a restart
+    harmless. Rows sharing an id are identical, so keeping the first is
+    keeping the row."""
     store, quarantine = paths.table("invoice_store"), paths.table("invoice_quarantine")
+    flagged = stream_factory().withColumn("_reason", rejection_reason())
+    valid = flagged.filter(F.col("_reason").isNull()).drop("_reason").dropDuplicates(["id_invoice"])
+    ingest = _run(
+        valid.writeStream.foreachBatch(lambda batch, batch_id: _write_batch(batch, batch_id, store)),
+        paths,
+        "invoice_ingest",
+        available_now,
+    )
+    rejected = stream_factory().withColumn("_reason", rejection_reason())
+    invalid = rejected.filter(F.col("_reason").isNotNull()).select("id_invoice", F.col("_reason").alias("reason"))
+    quarantined = _run(
+        invalid.writeStream.foreachBatch(lambda batch, batch_id: _write_batch(batch, batch_id, quarantine)),
+        paths,
+        "invoice_quarantine",
+        available_now,
+    )
+    return ingest, quarantined
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        reason = rejection_reason()
-        flagged = batch.withColumn("_reason", reason)
-        invalid = flagged.filter(F.col("_reason").isNotNull()).select(
-            "id_invoice", F.col("_reason").alias("reason"), F.lit(batch_id).cast("bigint").alias("batch_id")
-        )
-        (
-            invalid.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(quarantine)
-        )
-        valid = flagged.filter(F.col("_reason").isNull()).drop("_reason")
-        if not valid.isEmpty():
-            merge_into_store(spark, store, valid, ["id_invoice"], ["date_update"], rules.store_buckets)
-
-    return _run(stream.writeStream.foreachBatch(per_batch), paths, "invoice_ingest", available_now)
+
+def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path).drop("batch_id")
+    except AnalysisException:
+        return None
 
 
 def stored_invoices(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    rows = read_store(spark, paths.table("invoice_store"))
-    return rows if rows is not None else spark.createDataFrame([], raw_schema("invoice"))
+    rows = _read_batches(spark, paths.table("invoice_store"))
+    if rows is None:
+        return spark.createDataFrame([], raw_schema("invoice"))
+    return rows.select(*raw_schema("invoice").fieldNames())
 
 
 def quarantined_invoices(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    rows = read_store(spark, paths.table("invoice_quarantine"))
+    rows = _read_batches(spark, paths.table("invoice_quarantine"))
     if rows is None:
         return spark.createDataFrame([], "id_invoice bigint, reason string")
     return rows.select("id_invoice", "reason")

@@ -92,12 +92,11 @@ def test_stream_ingest_survives_restart(spark, source):
     layers = Layers(read_extracts(spark, source))
     for i, part in enumerate(staged):
         _deliver(spark, folder, part, f"invoice-{i}")
-        stream = streams.read_invoice_stream(spark, folder, "invoice-*.parquet")
-        streams.ingest_invoices(spark, stream, paths)
+        streams.ingest_invoices(spark, lambda: streams.read_invoice_stream(spark, folder, "invoice-*.parquet"), paths)
         stream = streams.read_invoice_stream(spark, folder, "invoice-*.parquet")
         streams.stream_contract_turnover(spark, stream, layers.core_contract, turnover_paths)
     # A restart with nothing new changes nothing.
-    streams.ingest_invoices(spark, streams.read_invoice_stream(spark, folder, "invoice-*.parquet"), paths)
+    streams.ingest_invoices(spark, lambda: streams.read_invoice_stream(spark, folder, "invoice-*.parquet"), paths)
     valid = invoice.filter(
         F.col("id_invoice").isNotNull() & F.col("invoice_id_contract").isNotNull() & F.col("date").isNotNull()
     )
