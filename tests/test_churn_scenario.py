@@ -153,3 +153,19 @@ def test_purchase_report_has_one_row_per_report_purchase(model):
     report = purchase_report(model)
     assert len(report.columns) == 36
     assert report.count() == 7
+
+
+def test_contract_with_thousands_of_purchases_does_not_multiply_rows(spark):
+    # One made-up contract with 3,000 purchases, all ending on the same day.
+    n = 3000
+    contracts = spark.createDataFrame([contract(7, D(2020, 1, 1), None)], CONTRACT_COLUMNS)
+    purchases = spark.createDataFrame(
+        [purchase(10_000 + i, 7, 10 + i % 5, D(2020, 1, 1), D(2024, 1, 31)) for i in range(n)], PURCHASE_COLUMNS
+    )
+    core_contracts = core_contract(contracts)
+    model = build_churn_model(core_contracts, core_purchase(purchases), None)
+    assert purchase_effects(model).count() == n
+    row = model.contracts.collect()
+    assert len(row) == 1 and row[0]["product_purchase_count"] == n
+    assert row[0]["lost_or_existing"] == "lost"
+    assert row[0]["impact_of_product_cancellation_to_customer"] == "left due to product cancellation"
