@@ -13,11 +13,19 @@ UNKNOWN_INVOICE_TYPE = "unknown"
 INVOICE_CODE = 1
 
 
+def first_match(cases, otherwise: Column | None = None) -> Column:
+    """``CASE WHEN`` over ``(condition, value)`` pairs, first match wins."""
+    (cond, value), *rest = cases
+    expr = F.when(cond, value)
+    for cond, value in rest:
+        expr = expr.when(cond, value)
+    return expr if otherwise is None else expr.otherwise(otherwise)
+
+
 def invoice_type_label(code: Column) -> Column:
-    expr = F
-    for value, label in INVOICE_TYPES.items():
-        expr = expr.when(code == value, F.lit(label))
-    return expr.otherwise(F.lit(UNKNOWN_INVOICE_TYPE))
+    """Label of an invoice type code; 'unknown' for other codes and NULL."""
+    cases = [(code == value, F.lit(label)) for value, label in INVOICE_TYPES.items()]
+    return first_match(cases, F.lit(UNKNOWN_INVOICE_TYPE))
 
 
 def true_or_false(cond: Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnhouse.functions.codes import first_match
 from churnhouse.operators.joins import first_per_key
 from churnhouse.plans.metrics import LEADING_TO_LEAVING, LOST, ChurnModel, purchase_effects
 from churnhouse.settings import DEFAULT_RULES, Rules
@@ -279,10 +280,9 @@ def late_invoice_profile(invoice: DataFrame) -> DataFrame:
     """How many days after issue invoices are booked, in bands."""
     dated = invoice.filter(F.col("date").isNotNull() & F.col("date_insert").isNotNull())
     delay = F.floor((F.unix_seconds("date_insert") - F.unix_seconds("date")) / 86400).cast("bigint")
-    band = F
-    for upper, label in DELAY_BANDS:
-        band = band.when(F.col("delay_days") <= upper, F.lit(label))
-    band = band.otherwise(F.lit(OVER_LAST_BAND))
+    band = first_match(
+        [(F.col("delay_days") <= upper, F.lit(label)) for upper, label in DELAY_BANDS], F.lit(OVER_LAST_BAND)
+    )
     return (
         dated.select(delay.alias("delay_days"))
         .withColumn("delay_band", band)

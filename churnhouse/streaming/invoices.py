@@ -20,6 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnhouse.functions.codes import first_match
 from churnhouse.operators.upsert import merge_into_store, read_store
 from churnhouse.plans.core import kept_invoices
 from churnhouse.plans.staging import stage_invoice
@@ -58,10 +59,8 @@ def read_invoice_stream(spark: SparkSession, landing_dir: str, file_glob: str =
 
 
 def rejection_reason():
-    expr = F
-    for reason, column in VALIDATION_TESTS:
-        expr = expr.when(F.col(column).isNull(), F.lit(reason))
-    return expr
+    """The first failing validation test of a row, NULL for a valid row."""
+    return first_match([(F.col(column).isNull(), F.lit(reason)) for reason, column in VALIDATION_TESTS])
 
 
 def _run(query_builder, paths: StreamPaths, query: str, available_now: bool):
