@@ -58,14 +58,27 @@ def register_table(
         # lie in the warehouse rather than in the working directory.
         folder = path.rstrip("/").rsplit("/", 1)[0]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{_quote(folder)}'")
+    plain = qualified.replace("`", "")
+    if spark.catalog.tableExists(plain) and _location(spark, qualified) == _location_of(path):
+        spark.catalog.refreshTable(plain)
+        return
     comment = f" COMMENT '{_quote(description)}'" if description else ""
     # The entry is external (it names a location), so dropping it forgets
     # only the catalog entry, never the files; re-creating it points the name
-    # at this write even when an earlier one came from another folder.
+    # at this write when an earlier one came from another folder.
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{_quote(path)}'{comment}")
 
 
+def _location_of(path: str) -> str:
+    return path.rstrip("/").removeprefix("file:")
+
+
+def _location(spark: SparkSession, qualified: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").filter("col_name = 'Location'").collect()
+    return _location_of(rows[0]["data_type"]) if rows else None
+
+
 def publish_view(df: DataFrame, name: str, column_docs: Mapping[str, str] | None = None) -> DataFrame:
     """Publish a lazy, re-runnable view of ``df`` under ``name``."""
     documented = with_comments(df, column_docs)
