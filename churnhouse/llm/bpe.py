@@ -34,7 +34,9 @@ from churnhouse.llm.batches import map_batches, text_list
 _RUN_STARTS = re.compile(r"(?= \S)")
 _UNEVEN_SPACE = re.compile(r" (?:\s|$)")
 _WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_WORD_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+)")
+# Words with marks after them, perhaps over several lines, and their pieces.
+_PROSE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*(?:\n[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*)*")
+_PIECE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,;:!?]+|\n")
 
 
 def byte_alphabet() -> list[str]:
@@ -71,7 +73,7 @@ class BpeTransducer:
     """Encodes texts to token ids and decodes them, by a tokenizer file's content."""
 
     #: Entries that the tables of remembered runs hold before they start anew.
-    REMEMBERED = 300_000
+    REMEMBERED = 800_000
     LONGEST_REMEMBERED = 64
 
     def __init__(self, tokenizer_json: str):
@@ -115,9 +117,12 @@ class BpeTransducer:
 
     def _encode_run(self, run: str) -> bytes:
         if _WORD.fullmatch(run):
-            pieces = [run.encode().decode("latin-1").translate(self._visible)]
-        elif parts := _WORD_AND_MARKS.fullmatch(run):
-            return self._runs[parts[1]] + self._runs[parts[2]]
+            plain = run.replace(" ", self._visible[32]) if run.isascii() else None
+            pieces = [plain or run.encode().decode("latin-1").translate(self._visible)]
+        elif len(run) > 1 and _PROSE.fullmatch(run):
+            word, *more = _PIECE.findall(run)
+            head = self._spaced[word[1:]] if word[0] == " " else self._runs[word]
+            return head + b"".join(map(self._runs.__getitem__, more))
         else:
             pieces = [piece for piece, _ in self._split(run)]
         if len(run) <= self.window:
