@@ -35,10 +35,7 @@ class Rules:
     churn_cutoff: _dt.date = _dt.date(2024, 10, 1)
     # A contract whose products all ended before this date is lost.
     inactivity_cutoff: _dt.date = _dt.date(2024, 7, 1)
-    # Rows below this bound are broadcast to a join; above it the planner
-    # shuffles both sides instead.
-    max_broadcast_rows: int = 1_000_000
-    # Hash buckets of the stored, upsertable tables (one folder each).
+    # Hash buckets of new stored, upsertable tables; a store keeps its own number.
     store_buckets: int = 16
 
 

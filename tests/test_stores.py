@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from churnhouse import jobs
-from churnhouse.operators.upsert import merge_into_store
+from churnhouse.operators import upsert
+from churnhouse.operators.upsert import merge_into_store, read_store
 from churnhouse.plans.pipeline import Layers
 from churnhouse.sources.raw import read_extracts
 from churnhouse.streaming import invoices as streams
@@ -52,6 +53,33 @@ def test_newest_delivery_wins(spark):
     assert out.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
 
 
+def _numbered(spark, first, end, value):
+    return spark.range(first, end).select("id", F.lit(value).alias("value"))
+
+
+def test_store_keeps_its_rows_when_the_bucket_setting_changes(spark):
+    store = tempfile.mkdtemp(prefix="store-") + "/rows"
+    merge_into_store(spark, store, _numbered(spark, 0, 100, 1), ["id"], ["value"], buckets=4)
+    out = merge_into_store(spark, store, _numbered(spark, 98, 101, 2), ["id"], ["value"], buckets=7)
+    assert sorted(map(tuple, out.collect())) == [(i, 1 if i < 98 else 2) for i in range(101)]
+
+
+def test_merge_that_stops_before_publishing_changes_nothing(spark, monkeypatch):
+    store = tempfile.mkdtemp(prefix="store-") + "/rows"
+    merge_into_store(spark, store, _numbered(spark, 0, 100, 1), ["id"], ["value"], buckets=4)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upsert._Folder, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_into_store(spark, store, _numbered(spark, 50, 60, 2), ["id"], ["value"])
+    assert read_store(spark, store).filter("value = 1").count() == 100
+    out = merge_into_store(spark, store, _numbered(spark, 50, 60, 2), ["id"], ["value"])
+    assert sorted(map(tuple, out.collect())) == [(i, 2 if 50 <= i < 60 else 1) for i in range(100)]
+
+
 def test_contract_delivery_upsert_job_reruns_unchanged(spark, source):
     first = bag(jobs.contract_delivery_upsert(spark, source).collect())
     second = bag(jobs.contract_delivery_upsert(spark, source).collect())
