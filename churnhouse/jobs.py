@@ -530,7 +530,8 @@ def _stream_paths(spark: SparkSession, source_dir: str, job: str) -> streams.Str
 
 
 def _invoice_stream(spark: SparkSession, source_dir: str):
-    return streams.read_invoice_stream(spark, source_dir, "invoice.parquet")
+    # As a pattern, the path names a single file and a folder of files alike.
+    return streams.read_invoice_stream(spark, f"{source_dir}/invoice.parque[t]")
 
 
 def invoice_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

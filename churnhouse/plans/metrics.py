@@ -114,7 +114,7 @@ def build_churn_model(
     )
     c = core_contracts.join(per_contract, "contract_id", "inner")
     last_end = F.date_from_unix_date(F.floor(F.col("_last") / 2).cast("int"))
-    unfinished_last = F.col("_last") % 2 == 1
+    unfinished_last = F.pmod("_last", F.lit(2)) == 1
     c = c.select(
         "contract_id",
         "branch_id",

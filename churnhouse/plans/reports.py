@@ -279,7 +279,7 @@ OVER_LAST_BAND = "over 365"
 def late_invoice_profile(invoice: DataFrame) -> DataFrame:
     """How many days after issue invoices are booked, in bands."""
     dated = invoice.filter(F.col("date").isNotNull() & F.col("date_insert").isNotNull())
-    delay = F.floor((F.unix_seconds("date_insert") - F.unix_seconds("date")) / 86400).cast("bigint")
+    delay = F.floor((F.unix_micros("date_insert") - F.unix_micros("date")) / 86_400_000_000).cast("bigint")
     band = first_match(
         [(F.col("delay_days") <= upper, F.lit(label)) for upper, label in DELAY_BANDS], F.lit(OVER_LAST_BAND)
     )

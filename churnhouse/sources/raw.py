@@ -96,11 +96,11 @@ class Extracts:
         return {name: getattr(self, name) for name in RAW_TABLES}
 
 
-def read_extracts(spark: SparkSession, source_dir: str, fmt: str = "parquet", verify: bool = False) -> Extracts:
+def read_extracts(spark: SparkSession, source_dir: str, fmt: str = "parquet", verify: bool = True) -> Extracts:
     """Read all six extracts named ``<table>.<fmt>`` from one folder.
 
-    Queries read with the declared schemas directly; landing the raw tables
-    (``verify=True``) first checks that each file carries them."""
+    Each Parquet file must carry its declared schema, so that a renamed column
+    stops a query instead of reading as NULL."""
     return Extracts(
         **{t: read_extract(spark, extract_path(source_dir, t, fmt), t, fmt, verify) for t in RAW_TABLES}
     )
