@@ -30,8 +30,9 @@ def map_batches(
     make: Callable[[], Callable[[pa.RecordBatch], Iterable[dict]]],
     schema: str,
     keep: Sequence[str] = (),
+    rows: int = 2_000,
 ) -> DataFrame:
-    """Run a function over each Arrow batch of ``df``.
+    """Run a function over Arrow batches of ``df`` of at most ``rows`` rows.
 
     ``make`` runs once per task and returns the function, so whatever it
     builds is shared by the batches of a task. The function yields column
@@ -44,7 +45,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made_fields = list(to_arrow_schema(made))
         each = make()
-        for batch in batches:
+        for batch in (b.slice(first, rows) for b in batches for first in range(0, len(b), rows)):
             fields = [batch.schema.field(name) for name in keep] + made_fields
             for columns in each(batch):
                 values = [columns[f.name] for f in fields]

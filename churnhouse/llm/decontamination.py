@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnhouse.llm.batches import byte_list, map_batches, whole_rows, with_text
+from churnhouse.llm.batches import map_batches, whole_rows, with_text
 from churnhouse.session import materialize
 
 # Lower-cases A-Z, keeps digits, letters and every byte of a non-ASCII
@@ -192,62 +192,82 @@ def find_benchmark_passages(
     reported; equal item ids count once and a NULL item id reads as ''. Other
     columns of either table are ignored.
     """
-    spark = docs.sparkSession
-    found = docs.select(
-        F.col(id_col).alias("id"),
-        F.col(text_col).alias("text"),
-        F.lit(0).cast("bigint").alias("n_words"),
-        F.expr("array()").cast("array<array<int>>").alias("spans"),
-        F.expr("array()").cast("array<string>").alias("items"),
-    )
-    schema = "text string, n_words bigint, spans array<array<int>>, items array<string>"
-    for number, automaton in enumerate(automata(benchmark, item_col, item_text_col, window, block_words)):
-        if number:
-            # One automaton at a time: earlier ones have done their work.
-            found = materialize(found)
-            shared.unpersist()
-        shared = spark.sparkContext.broadcast(automaton)
-        found = map_batches(found, _scanner(shared), schema, ["id"])
+    found = _scanned(docs, benchmark, id_col, text_col, item_col, item_text_col, window, block_words, cut=False)
     return found.select(F.col("id").alias(id_col), "n_words", "spans", "items")
 
 
 def remove_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", most_covered: float = 0.5, **options
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    item_col: str = "item_id",
+    item_text_col: str = "text",
+    window: int = 10,
+    block_words: int = 200_000,
+    most_covered: float = 0.5,
 ) -> DataFrame:
     """``docs`` with the words of benchmark windows cut out of their texts, and without
     the rows of which more than ``most_covered`` is such words. Other rows are left
-    as they are. Takes the options of ``find_benchmark_passages``."""
-    found = find_benchmark_passages(whole_rows(docs, text_col), benchmark, id_col="row", **options)
+    as they are."""
+    rows = whole_rows(docs, text_col)
+    found = _scanned(rows, benchmark, "row", "text", item_col, item_text_col, window, block_words, cut=True)
     hit = F.aggregate("spans", F.lit(0), lambda total, s: total + s[1] - s[0])
-    kept = found.filter(hit <= most_covered * F.col("n_words")).select("row", "spans", F.col("row")[text_col].alias("text"))
-
-    def make():
-        def each(batch: pa.RecordBatch):
-            texts = batch["text"].cast(pa.binary()).to_pylist()
-            for row, spans in enumerate(batch["spans"].to_pylist()):
-                if spans:
-                    texts[row] = cut_words(texts[row], spans)
-            yield {"row": batch["row"], "cut": pa.array(texts, pa.binary())}
+    kept = found.filter(hit <= most_covered * F.col("n_words")).withColumnRenamed("id", "row")
+    return with_text(kept, F.col("text"), docs, text_col)
 
-        return each
 
-    return with_text(map_batches(kept, make, "cut binary", ["row"]), F.col("cut").cast("string"), docs, text_col)
+def _scanned(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_col: str,
+    text_col: str,
+    item_col: str,
+    item_text_col: str,
+    window: int,
+    block_words: int,
+    cut: bool,
+) -> DataFrame:
+    """``id``, ``text``, ``n_words``, ``spans`` and ``items``; with ``cut`` the texts lack the spans."""
+    found = docs.select(
+        F.col(id_col).alias("id"),
+        F.col(text_col).alias("text"),
+        F.expr("array()").cast("array<array<int>>").alias("spans"),
+        F.expr("array()").cast("array<string>").alias("items"),
+    )
+    schema = "text string, n_words bigint, spans array<array<int>>, items array<string>"
+    blocks = automata(benchmark, item_col, item_text_col, window, block_words)
+    block = next(blocks)
+    while block:
+        following = next(blocks, None)
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+        found = map_batches(found, _scanner(shared, cut and not following), schema, ["id"])
+        if following:
+            # One automaton at a time: this one has then done its work.
+            found = materialize(found)
+            shared.unpersist()
+        block = following
+    return found
 
 
-def _scanner(shared):
+def _scanner(shared, cut: bool):
     def make():
         automaton = shared.value
 
         def each(batch: pa.RecordBatch):
             counts, spans, items = [], batch["spans"].to_pylist(), batch["items"].to_pylist()
-            for row, data in enumerate(byte_list(batch["text"])):
+            texts = batch["text"].cast(pa.binary()).to_pylist()
+            for row, data in enumerate(texts):
+                data = data or b""
                 words = words_of(data)
                 counts.append(len(words))
                 hit, named = automaton.scan(words)
                 if hit:
                     spans[row] = merged(spans[row] + hit)
                     items[row] = sorted({*items[row], *named})
-            yield {"id": batch["id"], "text": batch["text"], "n_words": counts, "spans": spans, "items": items}
+                if cut and spans[row]:
+                    texts[row] = cut_words(data, spans[row])
+            text = pa.array(texts, pa.binary()).cast(pa.string()) if cut else batch["text"]
+            yield {"id": batch["id"], "text": text, "n_words": counts, "spans": spans, "items": items}
 
         return each
 

@@ -66,9 +66,9 @@ RULES = [
 #: Every known sentence has one of these, so other texts need no splitting.
 ANCHORS = ("licen", "permission", "redistribut", "copyright", "warranty")
 
-# Sentences end at a mark before white space, or at an empty line; clauses of
-# licences also at commas before "you may", which starts a sentence of its own.
-_SENTENCE_END = r"[.:;!?]+\s+|\n\s*\n|,\s+(?=(?i:you may not use))"
+# Sentences end at a mark before white space (but not in "v. 2.0"), at a colon that
+# ends a line, or at an empty line. "You may not use" starts one after its comma too.
+_SENTENCE_END = r"[.!?]+\s+(?![0-9])|:\s*\n\s*|\n\s*\n|,\s+(?=(?i:you may not use))"
 
 
 def normalised(text: Column) -> Column:
