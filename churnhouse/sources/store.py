@@ -1,8 +1,8 @@
 """Storing layer tables and publishing views, with descriptions attached.
 
-A table is written with ``mode("overwrite")``: a rerun replaces it whole,
-and Spark's commit protocol only moves finished files into place, so readers
-never see a half-written table next to a complete one. Column descriptions
+A table is written with ``mode("overwrite")``: a rerun replaces it whole. The old
+files go before the new ones are in place, so a table can't be read while it
+is written. Column descriptions
 travel as ``comment`` metadata inside the Parquet schema; the table is also
 registered in the session catalog with its description.
 """
