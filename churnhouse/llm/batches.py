@@ -25,6 +25,34 @@ def byte_list(column: pa.Array) -> list[bytes]:
     return [data or b"" for data in column.cast(pa.binary()).to_pylist()]
 
 
+class _Kept:
+    """The one large object that a worker process keeps between its tasks, for as
+    long as each task asks for it."""
+
+    def __init__(self) -> None:
+        self.key = self.value = None
+        self.asked = False
+
+    def get(self, key: str, build: Callable[[str], object]):
+        self.asked = True
+        if self.key != key:
+            self.key = self.value = None
+            self.key, self.value = key, build(key)
+        return self.value
+
+    def release_unasked(self) -> None:
+        if not self.asked:
+            self.key = self.value = None
+        self.asked = False
+
+    def __reduce__(self) -> str:
+        # Functions sent to a worker refer to the worker's own.
+        return "KEPT"
+
+
+KEPT = _Kept()
+
+
 def map_batches(
     df: DataFrame,
     make: Callable[[], Callable[[pa.RecordBatch], Iterable[dict]]],
@@ -45,6 +73,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made_fields = list(to_arrow_schema(made))
         each = make()
+        KEPT.release_unasked()
         for batch in (b.slice(first, rows) for b in batches for first in range(0, len(b), rows)):
             fields = [batch.schema.field(name) for name in keep] + made_fields
             for columns in each(batch):

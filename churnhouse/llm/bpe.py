@@ -16,7 +16,6 @@ as soon as they are complete.
 from __future__ import annotations
 
 import codecs
-import functools
 import json
 import re
 import struct
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnhouse.llm.batches import map_batches, text_list
+from churnhouse.llm.batches import KEPT, map_batches, text_list
 
 # A single space before a visible character always starts a new run.
 _RUN_STARTS = re.compile(r"(?= \S)")
@@ -170,10 +169,9 @@ class _Remembered(dict):
         return out
 
 
-@functools.lru_cache(maxsize=1)
 def transducer(tokenizer_json: str) -> BpeTransducer:
     """One transducer for all tasks of a worker process."""
-    return BpeTransducer(tokenizer_json)
+    return KEPT.get(tokenizer_json, BpeTransducer)
 
 
 def load_tokenizer(spark, tokenizer_path: str):

@@ -96,7 +96,7 @@ def _text_sets(docs: DataFrame, s: JoinSettings) -> tuple[DataFrame, DataFrame]:
 
         return each
 
-    found = materialize(map_batches(docs, make, "key bigint, n bigint, run bigint", ["id"], rows=10_000))
+    found = materialize(map_batches(docs, make, "key bigint, n bigint, run bigint", ["id"], rows=4_000))
     return found.filter(F.col("run").isNull()).drop("run"), found.filter(F.col("run").isNotNull()).select("run", "n")
 
 
