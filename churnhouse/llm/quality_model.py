@@ -113,10 +113,20 @@ def fit_quality(
             for places, values, label in seen:
                 model.learn(places, values, label)
         if seen:
-            yield pa.RecordBatch.from_pydict({"weights": [model.weights(slice(None)).astype("<f4").tobytes()]})
-
-    learned = sample.mapInArrow(learn, "weights binary").collect()
-    return np.mean([np.frombuffer(bytes(r[0]), dtype="<f4") for r in learned], axis=0)
+            weights = model.weights(slice(None)).astype("<f4").tobytes()
+            yield pa.RecordBatch.from_pydict({"weights": [weights], "n": [len(seen)]})
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, rows = np.zeros(2**BITS + 1), 0
+        for batch in batches:
+            for weights, n in zip(batch["weights"], batch["n"].to_pylist()):
+                total += n * np.frombuffer(weights.as_buffer(), dtype="<f4")
+                rows += n
+        yield pa.RecordBatch.from_pydict({"weights": [(total / max(1, rows)).astype("<f4").tobytes()]})
+
+    # One vector of weights per learning task meets in a task, not in the driver.
+    learned = sample.mapInArrow(learn, "weights binary, n bigint").repartition(1)
+    return np.frombuffer(bytes(learned.mapInArrow(average, "weights binary").first()[0]), dtype="<f4")
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
