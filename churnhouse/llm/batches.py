@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -53,6 +54,14 @@ class _Kept:
 KEPT = _Kept()
 
 
+def return_freed_memory() -> None:
+    """Give memory that is no longer used back to the system. A worker process
+    outlives its tasks and would otherwise hold the most that any of them took."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def map_batches(
     df: DataFrame,
     make: Callable[[], Callable[[pa.RecordBatch], Iterable[dict]]],
@@ -74,6 +83,7 @@ def map_batches(
         made_fields = list(to_arrow_schema(made))
         each = make()
         KEPT.release_unasked()
+        return_freed_memory()
         for batch in (b.slice(first, rows) for b in batches for first in range(0, len(b), rows)):
             fields = [batch.schema.field(name) for name in keep] + made_fields
             for columns in each(batch):
@@ -82,6 +92,7 @@ def map_batches(
                     [v if isinstance(v, pa.Array) else pa.array(v, type=f.type) for v, f in zip(values, fields)],
                     schema=pa.schema(fields),
                 )
+        return_freed_memory()
 
     return df.mapInArrow(run, target)
 
