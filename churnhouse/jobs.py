@@ -272,18 +272,20 @@ def purchase_status_breakdown(spark: SparkSession, source_dir: str) -> DataFrame
 
 def monthly_net_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net and gross turnover, invoices and contracts per issue month."""
-    return reports.monthly_net_turnover(layers(spark, source_dir).invoices_for_turnover)
+    L = layers(spark, source_dir)
+    return reports.monthly_net_turnover(L.issued_invoices, L.core_contract)
 
 
 def branch_turnover_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net turnover per contract branch and issue year."""
     L = layers(spark, source_dir)
-    return reports.branch_turnover_by_year(L.invoices_for_turnover, L.core_contract, L.stage_branch)
+    return reports.branch_turnover_by_year(L.issued_invoices, L.core_contract, L.stage_branch)
 
 
 def contract_invoice_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per contract: invoices, first and latest issue, and the longest gap between issues."""
-    return reports.contract_invoice_sequence(layers(spark, source_dir).invoices_for_turnover)
+    L = layers(spark, source_dir)
+    return reports.contract_invoice_sequence(L.issued_invoices, L.core_contract)
 
 
 # ------------------------------------------------------------ serving layer

@@ -63,15 +63,16 @@ def core_purchase(staged_purchase: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     )
 
 
-def kept_invoices(staged_invoice: DataFrame, core_contracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Issued invoices of type 'invoice' whose contract is a core contract,
-    with the net amount; repeated rows are all kept."""
+def issued_invoices(staged_invoice: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Issued invoices of type 'invoice' with the net amount, whatever their
+    contract; repeated rows are all kept. Sums start from these and meet the
+    contracts afterwards, when a contract is down to a few rows."""
     # Written on the raw codes (issued: status below the bound; type code of
     # 'invoice'), which is the same rule as the decoded flag and label but
     # reaches the Parquet scan as pushed filters.
     kept = staged_invoice.filter(
         (F.col("invoice_status_id") < rules.issued_status_below) & (F.col("invoice_type_id") == INVOICE_CODE)
-    ).join(core_contracts.select("contract_id"), "contract_id", "left_semi")
+    )
     return kept.select(
         "invoice_id",
         "contract_id",
@@ -88,6 +89,12 @@ def kept_invoices(staged_invoice: DataFrame, core_contracts: DataFrame, rules: R
     )
 
 
+def kept_invoices(staged_invoice: DataFrame, core_contracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Issued invoices whose contract is a core contract."""
+    issued = issued_invoices(staged_invoice, rules)
+    return issued.join(core_contracts.select("contract_id"), "contract_id", "left_semi").select(*issued.columns)
+
+
 def core_invoice(staged_invoice: DataFrame, core_contracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Kept invoices with a per-contract sequence number by issue date (NULL
     dates first, ties broken by invoice id).
@@ -108,11 +115,11 @@ def core_invoice(staged_invoice: DataFrame, core_contracts: DataFrame, rules: Ru
     return numbered.select(*shaped.columns, "invoice_order")
 
 
-def contract_turnover(core_contracts: DataFrame, core_invoices: DataFrame) -> DataFrame:
-    """Net invoiced turnover of every core contract: NULL without core
+def contract_turnover(core_contracts: DataFrame, issued: DataFrame) -> DataFrame:
+    """Net invoiced turnover of every core contract: NULL without issued
     invoices, 0 when all are non-positive. Invoices are summed per contract
     before the join, so the largest input shrinks before its shuffle."""
-    sums = core_invoices.groupBy("contract_id").agg(
+    sums = issued.groupBy("contract_id").agg(
         F.sum("amount_wo_vat_usd").cast(MONEY_SUM).alias("contract_turnover_wo_vat_usd")
     )
     return core_contracts.select("contract_id").join(sums, "contract_id", "left")

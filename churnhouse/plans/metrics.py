@@ -90,12 +90,13 @@ class ChurnModel:
 def build_churn_model(
     core_contracts: DataFrame,
     core_purchases: DataFrame,
-    core_invoices: DataFrame | None,
+    issued_invoices: DataFrame | None,
     rules: Rules = DEFAULT_RULES,
 ) -> ChurnModel:
     """Compute every metric once; the report queries project from the result.
 
-    ``core_invoices`` may be None when no turnover metric is needed.
+    ``issued_invoices`` may hold other contracts' invoices too, and is None when
+    no turnover metric is needed.
     """
     purchases = report_purchases(core_purchases, core_contracts)
     lifetime = product_lifetime(purchases, rules)
@@ -152,8 +153,8 @@ def build_churn_model(
         ),
     ).drop("_has_last", "_unfinished_last")
 
-    if core_invoices is not None:
-        sums = core_invoices.groupBy("contract_id").agg(
+    if issued_invoices is not None:
+        sums = issued_invoices.groupBy("contract_id").agg(
             F.sum("amount_wo_vat_usd").cast("decimal(38,9)").alias("contract_turnover_wo_vat_usd")
         )
         c = c.join(sums, "contract_id", "left")

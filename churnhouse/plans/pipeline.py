@@ -65,21 +65,26 @@ class Layers:
     def core_invoice(self) -> DataFrame:
         return core.core_invoice(self.stage_invoice, self.core_contract, self.rules)
 
+    @cached_property
+    def issued_invoices(self) -> DataFrame:
+        """Issued invoices of any contract, to be summed before they meet the contracts."""
+        return core.issued_invoices(self.stage_invoice, self.rules)
+
     @cached_property
     def invoices_for_turnover(self) -> DataFrame:
-        """Core invoice rows without the sequence number: sums need no order,
+        """Core invoice rows without the sequence number: counts need no order,
         so they skip the range partitioning that numbering requires."""
         return core.kept_invoices(self.stage_invoice, self.core_contract, self.rules)
 
     @cached_property
     def contract_turnover(self) -> DataFrame:
-        return core.contract_turnover(self.core_contract, self.invoices_for_turnover)
+        return core.contract_turnover(self.core_contract, self.issued_invoices)
 
     # L3 serving
     @cached_property
     def churn_model(self) -> metrics.ChurnModel:
         return metrics.build_churn_model(
-            self.core_contract, self.core_purchase, self.invoices_for_turnover, self.rules
+            self.core_contract, self.core_purchase, self.issued_invoices, self.rules
         )
 
     @cached_property

@@ -189,19 +189,23 @@ def end_reason_profile(customers: DataFrame) -> DataFrame:
     )
 
 
-def monthly_net_turnover(core_invoices: DataFrame) -> DataFrame:
+def _of_contracts(per_contract: DataFrame, core_contracts: DataFrame) -> DataFrame:
+    return per_contract.join(core_contracts.select("contract_id"), "contract_id", "left_semi")
+
+
+def monthly_net_turnover(issued_invoices: DataFrame, core_contracts: DataFrame) -> DataFrame:
     """Net and gross turnover, invoices and distinct contracts per issue month.
 
     Invoices are first combined per (month, contract), which also makes the
     distinct-contract count a plain count; a contract with a huge share of
     invoices shrinks to one row per month before any shuffle."""
     month = F.trunc("date_issue", "month").alias("issue_month")
-    per_contract = core_invoices.groupBy(month, "contract_id").agg(
+    per_contract = issued_invoices.groupBy(month, "contract_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("amount_wo_vat_usd").alias("_net"),
         F.sum("amount_w_vat_usd").alias("_gross"),
     )
-    return per_contract.groupBy("issue_month").agg(
+    return _of_contracts(per_contract, core_contracts).groupBy("issue_month").agg(
         F.sum("_n").cast("bigint").alias("invoices"),
         F.count("contract_id").alias("contracts"),
         F.sum("_net").cast(MONEY_SUM).alias("net_turnover_wo_vat_usd"),
@@ -210,13 +214,13 @@ def monthly_net_turnover(core_invoices: DataFrame) -> DataFrame:
 
 
 def branch_turnover_by_year(
-    core_invoices: DataFrame, core_contracts: DataFrame, staged_branch: DataFrame
+    issued_invoices: DataFrame, core_contracts: DataFrame, staged_branch: DataFrame
 ) -> DataFrame:
     """Net turnover per contract branch and issue year.
 
     Invoices are summed per (contract, year) before they meet the contracts,
     so the join sees at most one row per contract and year."""
-    per_contract = core_invoices.groupBy("contract_id", F.year("date_issue").alias("issue_year")).agg(
+    per_contract = issued_invoices.groupBy("contract_id", F.year("date_issue").alias("issue_year")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("amount_wo_vat_usd").alias("_net")
     )
     with_branch = per_contract.join(core_contracts.select("contract_id", "branch_id"), "contract_id", "inner")
@@ -230,16 +234,16 @@ def branch_turnover_by_year(
     )
 
 
-def contract_invoice_sequence(core_invoices: DataFrame) -> DataFrame:
+def contract_invoice_sequence(issued_invoices: DataFrame, core_contracts: DataFrame) -> DataFrame:
     """Per contract: invoices, first and latest issue date, and the largest
     gap in days between consecutive distinct issue dates.
 
     Invoices collapse to distinct (contract, date) pairs first; the window
     then runs over at most one row per calendar day of a contract."""
-    dated = core_invoices.filter(F.col("date_issue").isNotNull())
+    dated = issued_invoices.filter(F.col("date_issue").isNotNull())
     days = dated.groupBy("contract_id", "date_issue").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("contract_id").orderBy("date_issue")
-    gaps = days.withColumn("_gap", F.datediff("date_issue", F.lag("date_issue").over(w)))
+    gaps = _of_contracts(days, core_contracts).withColumn("_gap", F.datediff("date_issue", F.lag("date_issue").over(w)))
     return gaps.groupBy("contract_id").agg(
         F.sum("_n").cast("bigint").alias("invoices"),
         F.min("date_issue").alias("first_issue"),

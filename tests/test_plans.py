@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from churnhouse import jobs
 from churnhouse.plans.pipeline import Layers
 from churnhouse.sources.raw import read_extracts
 from tests.conftest import data_dir
@@ -49,3 +50,31 @@ def test_invoice_filters_reach_the_scan(layers):
     pushed = [line for line in text.splitlines() if "PushedFilters" in line and "status" in line]
     assert pushed and any("LessThan(status,100)" in line for line in pushed)
     assert any("EqualTo(invoice_type,1)" in line for line in pushed)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "contract_turnover",
+        "churn_turnover_summary",
+        "purchase_intensity_metrics",
+        "monthly_net_turnover",
+        "branch_turnover_by_year",
+        "contract_invoice_sequence",
+    ],
+)
+def test_invoices_are_combined_before_their_shuffle(spark, job):
+    # Without broadcasts, as with more contracts than fit one: a contract with
+    # a tenth of all invoices must not send them all to one task.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            getattr(jobs, job)(spark, data_dir("sf0.01")).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    lines = out.getvalue().splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "invoice_id_contract" in line)
+    shuffle = max(i for i, line in enumerate(lines[:scan]) if "Exchange" in line)
+    assert any("partial_" in line for line in lines[shuffle:scan])
