@@ -17,7 +17,7 @@ from churnhouse.functions.codes import INVOICE_TYPES
 from churnhouse.operators import quality as dq
 from churnhouse.operators.chains import chain_summary, resolve_chains
 from churnhouse.operators.upsert import merge_into_store
-from churnhouse.plans import core, estimates, metrics, model, reports, suites
+from churnhouse.plans import core, customers, estimates, metrics, model, references, reports, suites
 from churnhouse.plans.pipeline import Layers
 from churnhouse.schemas import RAW_TABLES
 from churnhouse.settings import DEFAULT_RULES, Rules
@@ -258,6 +258,16 @@ def core_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh._store(df, _root(spark, source_dir), "quality", "quality", "core_quality_suite")
 
 
+def layer_lookup_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known, missing and unknown branches and products of the staged and core tables."""
+    return references.layer_lookup_references(layers(spark, source_dir))
+
+
+def product_attribute_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products without a name, type or category, and the purchases each gap touches."""
+    return references.product_attribute_gaps(layers(spark, source_dir))
+
+
 def orphan_purchase_boundary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Highest orphan contract ids of core purchases beside the lowest core contract ids."""
     L = layers(spark, source_dir)
@@ -463,6 +473,17 @@ def payment_delay_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.payment_delay_profile(layers(spark, source_dir).stage_invoice)
 
 
+def contract_turnover_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per report contract: turnover of its last 12 active months against the 12 before."""
+    L = layers(spark, source_dir)
+    return customers.contract_turnover_trend(L.churn_model_without_turnover.contracts, L.issued_invoices, L.rules)
+
+
+def customer_survival_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of customers remaining after each month of tenure."""
+    return customers.customer_survival_curve(_contracts(spark, source_dir, False), RULES)
+
+
 def approx_invoiced_contracts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invoices and an estimate of distinct invoiced contracts per local issue month."""
     return estimates.approx_invoiced_contracts_by_month(read_extracts(spark, source_dir).invoice, RULES)

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, key: str, where_null_key: str = "drop") -> DataFrame:
+def first_per_key(df: DataFrame, key: str) -> DataFrame:
     """One row per non-NULL key, chosen deterministically.
 
     The survivor is the smallest row by its remaining columns in output order
-    (NULLs first). Built as an aggregation over a struct, so it combines
+    (NULLs last, so that a value is preferred to none). Built as an aggregation over a struct, so it combines
     partially before the shuffle and a key with many rows is never gathered
     in one task.
     """
@@ -26,6 +26,6 @@ def first_per_key(df: DataFrame, key: str, where_null_key: str = "drop") -> Data
     picked = (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min(F.struct(*[F.col(c) for c in rest])).alias("_row"))
+        .agg(F.min(F.struct(*[F.struct(F.col(c).isNull().alias("none"), F.col(c)).alias(c) for c in rest])).alias("_row"))
     )
-    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in rest])
+    return picked.select(key, *[F.col(f"_row.{c}.{c}").alias(c) for c in rest])

@@ -31,7 +31,7 @@ stage_product AS (
   SELECT product_id, product_name, product_type, product_category FROM (
     SELECT id_product AS product_id, name AS product_name, type AS product_type, category AS product_category,
            row_number() OVER (PARTITION BY id_product
-                              ORDER BY name NULLS FIRST, type NULLS FIRST, category NULLS FIRST) AS rn
+                              ORDER BY name NULLS LAST, type NULLS LAST, category NULLS LAST) AS rn
     FROM product WHERE id_product IS NOT NULL) WHERE rn = 1
 ),
 stage_contract AS (
@@ -689,6 +689,73 @@ FROM (SELECT DISTINCT p.product_type, e.contract_id, m.lost_or_existing
 GROUP BY product_type
 """
 
+CONTRACT_TURNOVER_TREND_SQL = LAYERS_CTE + """
+SELECT *, CAST(last_12_months_usd - previous_12_months_usd AS DECIMAL(38,9)) AS change_usd FROM (
+  SELECT m.contract_id, m.lost_or_existing, m.contract_valid_from, m.last_activity,
+         CAST(coalesce(sum(i.amount_wo_vat_usd) FILTER (
+           WHERE i.date_issue > m.last_activity - INTERVAL 12 MONTH AND i.date_issue <= m.last_activity), 0)
+           AS DECIMAL(38,9)) AS last_12_months_usd,
+         CAST(coalesce(sum(i.amount_wo_vat_usd) FILTER (
+           WHERE i.date_issue > m.last_activity - INTERVAL 24 MONTH
+             AND i.date_issue <= m.last_activity - INTERVAL 12 MONTH), 0) AS DECIMAL(38,9)) AS previous_12_months_usd
+  FROM (SELECT *, least(contract_valid_to, max_product_valid_to, DATE '2024-10-01') AS last_activity
+        FROM contract_metrics) m
+  LEFT JOIN core_invoice_rows i ON i.contract_id = m.contract_id
+  GROUP BY ALL)
+"""
+CUSTOMER_SURVIVAL_CURVE_SQL = LAYERS_CTE + """
+, ended AS (
+  SELECT *, CASE WHEN lost_or_existing = 'existing' THEN DATE '2024-10-01' ELSE least(
+    CASE WHEN contract_valid_to < DATE '2024-10-01' THEN contract_valid_to END,
+    CASE WHEN max_product_valid_to < DATE '2024-07-01' THEN max_product_valid_to END) END AS until
+  FROM contract_metrics
+), tenure AS (
+  SELECT lost_or_existing, (year(until) - year(contract_valid_from)) * 12
+         + month(until) - month(contract_valid_from) AS months FROM ended
+), curve AS (
+  SELECT CAST(m.month AS BIGINT) AS tenure_months,
+         (SELECT count(*) FROM tenure WHERE months >= m.month) AS at_risk,
+         (SELECT count(*) FROM tenure WHERE months = m.month AND lost_or_existing = 'lost') AS lost_contracts
+  FROM (SELECT unnest(range(0, (SELECT max(months) FROM tenure) + 1)) AS month) m
+)
+SELECT *, product(1 - lost_contracts / at_risk) OVER (ORDER BY tenure_months) AS survival_share FROM curve
+"""
+
+
+def _references_sql() -> str:
+    relations = [
+        ("stage_contract_branch", "stage_contract", "branch_id", "stage_branch"),
+        ("stage_invoice_branch", "stage_invoice", "branch_id", "stage_branch"),
+        ("core_contract_branch", "core_contract", "branch_id", "stage_branch"),
+        ("core_invoice_branch", "core_invoice_rows", "branch_id", "stage_branch"),
+        ("core_purchase_product", "core_purchase", "product_id", "core_product"),
+    ]
+    return "\nUNION ALL ".join(
+        f"""SELECT '{relation}' AS relation, count(*) AS child_rows,
+  count(*) FILTER (WHERE {key} IN (SELECT {key} FROM {parent})) AS matched_rows,
+  count(*) FILTER (WHERE {key} IS NULL) AS null_rows,
+  count(*) FILTER (WHERE {key} NOT IN (SELECT {key} FROM {parent})) AS unknown_rows,
+  count(DISTINCT {key}) FILTER (WHERE {key} NOT IN (SELECT {key} FROM {parent})) AS unknown_keys
+FROM {child}"""
+        for relation, child, key, parent in relations
+    )
+
+
+def _attribute_gaps_sql() -> str:
+    return "\nUNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS total_rows,
+  count(*) FILTER (WHERE {column} IS NULL) AS null_rows,
+  (SELECT count(*) FROM product_purchase WHERE id_package_template IN (
+    SELECT product_id FROM {table} WHERE {column} IS NULL)) AS purchases
+FROM {table}"""
+        for table in ("stage_product", "core_product")
+        for column in ("product_name", "product_type", "product_category")
+    )
+
+
+LAYER_LOOKUP_REFERENCES_SQL = LAYERS_CTE + _references_sql()
+PRODUCT_ATTRIBUTE_GAPS_SQL = LAYERS_CTE + _attribute_gaps_sql()
+
 
 def _raw_null_profile_sql() -> str:
     parts = []
