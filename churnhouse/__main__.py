@@ -1,6 +1,7 @@
 """Run one job from the command line (or through ``spark-submit``).
 
     python -m churnhouse customer_report /data/extracts
+    python -m churnhouse load_raw_extracts /data/exports --format csv
     python -m churnhouse warehouse_full_refresh /data/extracts
     python -m churnhouse churn_by_loss_month /data/extracts --output /data/reports/loss_month
 
@@ -31,10 +32,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir", help="folder holding the six extracts as <table>.parquet")
     parser.add_argument("--output", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    parser.add_argument(
+        "--format", choices=("parquet", "csv"), default="parquet", help="form of the extracts that load_raw_extracts lands"
+    )
     args = parser.parse_args(argv)
+    if args.format != "parquet" and args.job != "load_raw_extracts":
+        parser.error("only load_raw_extracts reads CSV; other jobs read Parquet extracts")
 
     spark = build_session(f"churnhouse-{args.job}")
-    result = getattr(jobs, args.job)(spark, args.source_dir)
+    options = {"fmt": args.format} if args.job == "load_raw_extracts" else {}
+    result = getattr(jobs, args.job)(spark, args.source_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

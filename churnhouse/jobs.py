@@ -40,9 +40,9 @@ def _root(spark: SparkSession, source_dir: str) -> str:
 # ---------------------------------------------------------------- raw layer
 
 
-def load_raw_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the six extracts as typed raw tables; rows read per extract."""
-    stored = wh.load_raw_extracts(spark, source_dir, _root(spark, source_dir))
+def load_raw_extracts(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Land the six extracts (``parquet`` or ``csv``) as typed raw tables; rows read per extract."""
+    stored = wh.load_raw_extracts(spark, source_dir, _root(spark, source_dir), fmt)
     return wh.raw_row_counts(spark, stored)
 
 

@@ -9,13 +9,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnhouse.schemas import RAW_TABLES, raw_schema
 
 
+# What a quoted empty field reads as, so that it stays apart from NULL; no export holds it.
+_EMPTY_TEXT = "\0"
+
+
 class SchemaMismatch(ValueError):
     """A raw extract does not have its declared columns and types."""
 
@@ -29,9 +33,12 @@ def read_extract(
 ) -> DataFrame:
     """Read one raw extract with its declared schema.
 
-    ``fmt='csv'`` reads a text export with one header row; a row that does not
-    parse stops the job (FAILFAST). Flags are read as text and cast, so the
-    spellings ``true``, ``t`` and ``1`` all become true.
+    ``fmt='csv'`` reads a text export with one header row. A header with other
+    names or another order stops the job, and so does a row that does not parse.
+    A field without quotes and text is NULL, ``""`` is empty text, and timestamps
+    without an offset are UTC. Flags are read as text and cast, so the spellings
+    ``true``, ``t`` and ``1`` all become true. Quoted texts may span lines, so each
+    file is read by one task: deliver large extracts as folders of files.
     Parquet files carry their own types, which must equal the declaration;
     ``verify`` compares them before reading (reading with the declared schema
     alone would turn a missing column into NULLs).
@@ -47,17 +54,15 @@ def read_extract(
         df = (
             spark.read.schema(as_text)
             .option("header", True)
+            .option("enforceSchema", False)
             .option("mode", "FAILFAST")
+            .option("timeZone", "UTC")
+            .option("emptyValue", _EMPTY_TEXT)
             .option("multiLine", True)
             .option("escape", '"')
             .csv(path)
         )
-        return df.select(
-            [
-                F.col(f.name).cast("boolean").alias(f.name) if isinstance(f.dataType, T.BooleanType) else F.col(f.name)
-                for f in schema.fields
-            ]
-        )
+        return df.select([_csv_value(f).alias(f.name) for f in schema.fields])
     if fmt != "parquet":
         raise ValueError(f"unsupported raw format: {fmt}")
     if verify:
@@ -69,6 +74,15 @@ def read_extract(
     return spark.read.schema(schema).parquet(path)
 
 
+def _csv_value(field: T.StructField) -> Column:
+    value = F.col(field.name)
+    if isinstance(field.dataType, T.BooleanType):
+        return value.cast("boolean")
+    if isinstance(field.dataType, T.StringType):
+        return F.when(value == _EMPTY_TEXT, "").otherwise(value)
+    return value
+
+
 def detected_schema(spark: SparkSession, path: str, fmt: str = "parquet"):
     """The column names and types a raw file carries, before they are frozen.
 

@@ -34,8 +34,7 @@ def test_csv_extracts_read_back_with_declared_types(spark, csv_source):
         got = getattr(csv, table)
         assert got.schema == raw_schema(table)
         want = getattr(parquet, table)
-        # Empty text cannot be told from NULL in a plain CSV export; compare the rest.
-        assert bag(got.na.fill("").collect()) == bag(want.na.fill("").collect()), table
+        assert bag(got.collect()) == bag(want.collect()), table
 
 
 def test_csv_row_that_does_not_fit_stops_the_read(spark):
@@ -47,6 +46,24 @@ def test_csv_row_that_does_not_fit_stops_the_read(spark):
         read_extract(spark, f"{folder}/package_status.csv", "package_status", "csv").collect()
 
 
+def test_csv_header_in_another_order_stops_the_read(spark):
+    folder = tempfile.mkdtemp(prefix="reordered-csv-")
+    with open(f"{folder}/branch.csv", "w") as f:
+        # Made-up rows for the test: two text columns in the wrong order.
+        f.write("branch_name,id_branch,date_update\nnorth,1,2024-01-01\n")
+    with pytest.raises(Exception, match="header"):
+        read_extract(spark, f"{folder}/branch.csv", "branch", "csv").collect()
+
+
+def test_csv_keeps_null_empty_and_null_text_apart(spark):
+    folder = tempfile.mkdtemp(prefix="empty-csv-")
+    with open(f"{folder}/branch.csv", "w") as f:
+        # Made-up rows for the test.
+        f.write('id_branch,branch_name,date_update\n1,,\n2,"",\n3,NULL,\n4," a ""b"",\nc",\n')
+    rows = read_extract(spark, f"{folder}/branch.csv", "branch", "csv").orderBy("id_branch").collect()
+    assert [r["branch_name"] for r in rows] == [None, "", "NULL", ' a "b",\nc']
+
+
 def test_flags_accept_common_spellings(spark):
     folder = tempfile.mkdtemp(prefix="flags-csv-")
     with open(f"{folder}/product.csv", "w") as f:
