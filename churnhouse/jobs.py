@@ -17,7 +17,7 @@ from churnhouse.functions.codes import INVOICE_TYPES
 from churnhouse.operators import quality as dq
 from churnhouse.operators.chains import chain_summary, resolve_chains
 from churnhouse.operators.upsert import merge_into_store
-from churnhouse.plans import core, customers, estimates, metrics, model, references, reports, suites
+from churnhouse.plans import core, customers, estimates, metrics, model, movements, references, reports, suites
 from churnhouse.plans.pipeline import Layers
 from churnhouse.schemas import RAW_TABLES
 from churnhouse.settings import DEFAULT_RULES, Rules
@@ -484,6 +484,18 @@ def customer_survival_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_survival_curve(_contracts(spark, source_dir, False), RULES)
 
 
+def recurring_revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's change in recurring revenue by new, returning, growing, shrinking and lost customers."""
+    L = layers(spark, source_dir)
+    return movements.recurring_revenue_bridge(L.core_purchase, L.core_contract, L.rules)
+
+
+def discontinued_product_successors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the customers of discontinued products went next."""
+    L = layers(spark, source_dir)
+    return movements.discontinued_product_successors(L.churn_model_without_turnover.purchases, L.core_contract)
+
+
 def approx_invoiced_contracts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invoices and an estimate of distinct invoiced contracts per local issue month."""
     return estimates.approx_invoiced_contracts_by_month(read_extracts(spark, source_dir).invoice, RULES)
