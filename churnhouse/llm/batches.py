@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from churnhouse.session import shared_dir
+
 
 def text_list(column: pa.Array) -> list[str]:
     """The column's texts; NULL becomes the empty text and malformed UTF-8
@@ -97,6 +100,14 @@ def map_batches(
     return df.mapInArrow(run, target)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, written as Parquet in the shared folder and read from there. For tables
+    of many short rows, which take several times the space in a checkpoint."""
+    path = f"{shared_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def whole_rows(docs: DataFrame, text_col: str) -> DataFrame:
     """``row``, holding all columns of ``docs`` whatever their names, and ``text``."""
     return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text_col].alias("text"))

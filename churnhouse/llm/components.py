@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnhouse.session import materialize
+from churnhouse.llm.batches import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,8 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     label among its neighbours and then that label's own label, so labels cross
     long chains in leaps. Rounds are stored; nothing is collected.
     """
-    both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = materialize(both.groupBy(F.col("a").alias("key")).agg(F.least("key", F.min("b")).alias("component")))
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
+    labels = stored(both.groupBy(F.col("a").alias("key")).agg(F.least("key", F.min("b")).alias("component")))
     while True:
         near = both.join(labels.select(F.col("key").alias("b"), "component"), "b")
         least = near.groupBy(F.col("a").alias("key")).agg(F.min("component").alias("near"))
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             "key", F.least("component", "near").alias("label"), F.col("component").alias("before")
         )
         further = labels.select(F.col("key").alias("label"), F.col("component").alias("next"))
-        new = materialize(
+        new = stored(
             lowered.join(further, "label").select("key", F.least("label", "next").alias("component"), "before")
         )
         labels = new.select("key", "component")

@@ -24,10 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnhouse.llm.batches import byte_list, map_batches, small
+from churnhouse.llm.batches import byte_list, map_batches, small, stored
 from churnhouse.llm.components import connected_components
 from churnhouse.llm.hashing import WordHasher, set_key
-from churnhouse.session import materialize
 
 
 @dataclass(frozen=True)
@@ -96,7 +95,7 @@ def _text_sets(docs: DataFrame, s: JoinSettings) -> tuple[DataFrame, DataFrame]:
 
         return each
 
-    found = materialize(map_batches(docs, make, "key bigint, n bigint, run bigint", ["id"], rows=4_000))
+    found = stored(map_batches(docs, make, "key bigint, n bigint, run bigint", ["id"], rows=4_000))
     return found.filter(F.col("run").isNull()).drop("run"), found.filter(F.col("run").isNotNull()).select("run", "n")
 
 
@@ -122,7 +121,7 @@ def _index(docs: DataFrame, frequent: np.ndarray, s: JoinSettings) -> DataFrame:
                     [_long(np.concatenate([r[0] for r in rows])), *map(pa.array, columns)], ["entry", "key", "n", "rare"]
                 )
 
-    return materialize(docs.select("text").mapInArrow(run, "entry bigint, key bigint, n bigint, rare bigint"))
+    return stored(docs.select("text").mapInArrow(run, "entry bigint, key bigint, n bigint, rare bigint"))
 
 
 def verified_pairs(
@@ -137,28 +136,37 @@ def verified_pairs(
     ``sets`` says which ``id`` of ``docs`` holds the text of a ``key``; ``parts`` cuts texts
     into what the keys stand for, if that is not the whole.
     """
-    pairs = materialize(pairs)
+    pairs = stored(pairs)
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    ids = materialize(sets.join(wanted, "key").groupBy("key").agg(F.min("id").alias("id")).select("id").distinct())
+    ids = stored(sets.join(wanted, "key").groupBy("key").agg(F.min("id").alias("id")).select("id").distinct())
 
     def make():
         hasher = WordHasher()
 
         def each(batch: pa.RecordBatch):
-            found = [hasher.shingles(text, s.words) for text in byte_list(batch["text"])]
-            yield {"key": [set_key(t) for t in found], "tokens": [t.tobytes() for t in found]}
+            keys = [set_key(hasher.shingles(text, s.words)) for text in byte_list(batch["text"])]
+            yield {"text": batch["text"], "key": keys}
 
         return each
 
+    # Texts travel rather than their sets: hashes don't compress, and take more room.
     texts = parts(docs.join(small(ids), "id", "left_semi").select("text"))
-    tokens = map_batches(texts, make, "key bigint, tokens binary").join(wanted, "key", "left_semi")
-    tokens = materialize(tokens.dropDuplicates(["key"]))
+    texts = map_batches(texts, make, "key bigint", ["text"]).join(wanted, "key", "left_semi")
+    texts = stored(texts.dropDuplicates(["key"]))
 
     def compare():
+        hasher = WordHasher()
+
         def each(batch: pa.RecordBatch):
-            keep = []
-            for a, b in zip(batch["of_a"], batch["of_b"]):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (a, b))
+            sets, keep = {}, []
+
+            def tokens(key: int, text: bytes) -> np.ndarray:
+                if key not in sets:
+                    sets[key] = hasher.shingles(text, s.words)
+                return sets[key]
+
+            a, b = batch["a"].to_pylist(), batch["b"].to_pylist()
+            for x, y in zip(map(tokens, a, byte_list(batch["of_a"])), map(tokens, b, byte_list(batch["of_b"]))):
                 place = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 shared = int((y[place] == x).sum())
                 keep.append(100 * shared >= s.percent * (len(x) + len(y) - shared))
@@ -167,10 +175,10 @@ def verified_pairs(
 
         return each
 
-    both = pairs.join(tokens.select(F.col("key").alias("a"), F.col("tokens").alias("of_a")), "a").join(
-        tokens.select(F.col("key").alias("b"), F.col("tokens").alias("of_b")), "b"
+    both = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("of_a")), "a").join(
+        texts.select(F.col("key").alias("b"), F.col("text").alias("of_b")), "b"
     )
-    return materialize(map_batches(both.select("a", "b", "of_a", "of_b"), compare, "a bigint, b bigint"))
+    return stored(map_batches(both.select("a", "b", "of_a", "of_b"), compare, "a bigint, b bigint", rows=500))
 
 
 def join_similar_texts(
@@ -193,7 +201,7 @@ def join_similar_texts(
     index = _index(plain, frequent, s)
 
     common = index.groupBy("entry").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
-    index = materialize(index.join(common.select("entry"), "entry").distinct())
+    index = stored(index.join(common.select("entry"), "entry").distinct())
     # The most that two texts found together can overlap: not in the rare runs that
     # a text has to itself, nor, if only frequent runs bring them together, in any
     # of their rare runs. (If they share a rare run too, its entry finds them.)
@@ -207,9 +215,9 @@ def join_similar_texts(
         most = F.least(f"{x}.most", f"{y}.most")
         return similar_enough(most, F.col(f"{x}.n"), F.col(f"{y}.n"), s.percent)
 
-    index = materialize(index)
+    index = stored(index)
     hubs = index.groupBy("entry").agg(F.min(F.struct((F.col("n") - F.col("most")).alias("own"), "key", "n", "most")).alias("hub"))
-    hubs = materialize(hubs.select("entry", "hub.key", "hub.n", "hub.most"))
+    hubs = stored(hubs.select("entry", "hub.key", "hub.n", "hub.most"))
     to_hub = (
         index.alias("x")
         .join(hubs.alias("h"), F.col("x.entry") == F.col("h.entry"))
@@ -228,7 +236,7 @@ def join_similar_texts(
     parts = labelled(index, "part").join(
         labelled(hubs, "hub_part").select("entry", "hub_part", F.col("key").alias("hub")), "entry"
     )
-    parts = materialize(parts)
+    parts = stored(parts)
     apart = parts.filter(F.col("part") != F.col("hub_part"))
     rest = (
         apart.alias("x")
@@ -260,7 +268,7 @@ def keep_one_of_each_group(
 ) -> DataFrame:
     """``docs`` with one row, that of the least id, of each group of similar texts.
     Texts without words, and rows with a NULL id, stay."""
-    groups = materialize(join_similar_texts(docs, settings, id_col, text_col))
+    groups = stored(join_similar_texts(docs, settings, id_col, text_col))
     others = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
     kept = docs.join(small(others), id_col, "left_anti").select(*docs.columns)
     again = groups.filter(F.col("n_shingles") > 0).groupBy(id_col).count().filter("count > 1").select(id_col)
