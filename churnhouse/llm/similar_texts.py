@@ -7,8 +7,8 @@ runs are indexed one by one. Runs that very many texts share, such as legal
 lines, select nothing alone; where a text is too short of rare runs its prefix
 is extended and pairs of frequent runs are indexed instead.
 
-How many prefix runs a text has to itself bounds its overlap with any other,
-which removes most candidates. The rest are verified on the whole sets: first
+How many prefix runs two texts have to themselves bounds their overlap, which
+removes most candidates. The rest are verified on the whole sets: first
 against the text of the group that has least to itself, then, between texts
 still unlinked, all that the bound allows. Groups of copies thus cost about one
 comparison per text. Texts with equal sets are one from the start.
@@ -48,9 +48,9 @@ def allowed_missing(n: int, percent: int) -> int:
     return n - (percent * n + 99) // 100
 
 
-def signatures(tokens: np.ndarray, frequent: np.ndarray, s: JoinSettings) -> tuple[np.ndarray, int]:
-    """The index entries of a set, even for rare runs and odd for frequent ones, and
-    how many are of rare runs."""
+def signatures(tokens: np.ndarray, frequent: np.ndarray, s: JoinSettings) -> tuple[np.ndarray, int, int]:
+    """The index entries of a set, even for rare runs and odd for frequent ones; how
+    many are of rare runs; and where these end in the order of all rare runs."""
     need = allowed_missing(len(tokens), s.percent) + 1
     if len(frequent):
         place = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
@@ -65,7 +65,9 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray, s: JoinSettings) -> tup
             out.append((often[a] * np.uint64(3) + often[b]) | np.uint64(1))
         if 100 * len(tokens) > s.percent * s.paired_up_to:
             out.append(often[:rest] | np.uint64(1))
-    return np.unique(np.concatenate(out)), len(rare)
+    # A set that runs out of rare runs has all of them in its prefix.
+    end = int(rare[-1] >> np.uint64(1)) if rest <= 0 else 2**63 - 1
+    return np.unique(np.concatenate(out)), len(rare), end
 
 
 def similar_enough(shared: Column, n: Column, m: Column, percent: int) -> Column:
@@ -100,7 +102,7 @@ def _text_sets(docs: DataFrame, s: JoinSettings) -> tuple[DataFrame, DataFrame]:
 
 
 def _index(docs: DataFrame, frequent: np.ndarray, s: JoinSettings) -> DataFrame:
-    """Index entries of every different set: ``entry``, ``key``, ``n``, ``rare``."""
+    """Index entries of every different set: ``entry``, ``key``, ``n``, ``rare``, ``end``."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,16 +114,16 @@ def _index(docs: DataFrame, frequent: np.ndarray, s: JoinSettings) -> DataFrame:
                 # Sets of one member equal any set they resemble.
                 if len(tokens) > 1 and (key := set_key(tokens)) not in seen:
                     seen.add(key)
-                    entries, rare = signatures(tokens, shared.value, s)
-                    rows.append((entries, key, len(tokens), rare))
+                    entries, rare, end = signatures(tokens, shared.value, s)
+                    rows.append((entries, key, len(tokens), rare, end))
             if rows:
                 sizes = [len(r[0]) for r in rows]
                 columns = [np.repeat(np.array(c, dtype=np.int64), sizes) for c in list(zip(*rows))[1:]]
                 yield pa.RecordBatch.from_arrays(
-                    [_long(np.concatenate([r[0] for r in rows])), *map(pa.array, columns)], ["entry", "key", "n", "rare"]
+                    [_long(np.concatenate([r[0] for r in rows])), *map(pa.array, columns)], ["entry", "key", "n", "rare", "end"]
                 )
 
-    return stored(docs.select("text").mapInArrow(run, "entry bigint, key bigint, n bigint, rare bigint"))
+    return stored(docs.select("text").mapInArrow(run, "entry bigint, key bigint, n bigint, rare bigint, end bigint"))
 
 
 def verified_pairs(
@@ -202,22 +204,25 @@ def join_similar_texts(
 
     common = index.groupBy("entry").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
     index = stored(index.join(common.select("entry"), "entry").distinct())
-    # The most that two texts found together can overlap: not in the rare runs that
-    # a text has to itself, nor, if only frequent runs bring them together, in any
-    # of their rare runs. (If they share a rare run too, its entry finds them.)
+    # The most that two texts found together can overlap: not in the rare prefix runs
+    # that one has to itself, nor, if only frequent runs bring them together, in any
+    # of its rare ones. (If they share a rare run too, its entry finds them.) This holds
+    # for the text whose prefix ends first; runs of the other's prefix may come later in it.
+    # It holds for both if the ends are equal, as where both prefixes have all rare runs.
     is_rare = F.col("entry") % 2 == 0
     own = index.groupBy("key").agg((F.first("rare") - F.count_if(is_rare)).alias("own"))
     index = index.join(own, "key").select(
-        "entry", "key", "n", (F.col("n") - F.when(is_rare, F.col("own")).otherwise(F.col("rare"))).alias("most")
+        "entry", "key", "n", "end", (F.col("n") - F.when(is_rare, F.col("own")).otherwise(F.col("rare"))).alias("most")
     )
 
     def possible(x: str, y: str) -> Column:
-        most = F.least(f"{x}.most", f"{y}.most")
-        return similar_enough(most, F.col(f"{x}.n"), F.col(f"{y}.n"), s.percent)
+        of_x, of_y, first, second = (F.col(f"{t}.{name}") for name in ("most", "end") for t in (x, y))
+        most = F.when(first < second, of_x).when(first > second, of_y).otherwise(F.least(of_x, of_y))
+        return similar_enough(F.least(most, f"{x}.n", f"{y}.n"), F.col(f"{x}.n"), F.col(f"{y}.n"), s.percent)
 
     index = stored(index)
-    hubs = index.groupBy("entry").agg(F.min(F.struct((F.col("n") - F.col("most")).alias("own"), "key", "n", "most")).alias("hub"))
-    hubs = stored(hubs.select("entry", "hub.key", "hub.n", "hub.most"))
+    hubs = index.groupBy("entry").agg(F.min(F.struct((F.col("n") - F.col("most")).alias("own"), "key", "n", "end", "most")).alias("hub"))
+    hubs = stored(hubs.select("entry", "hub.key", "hub.n", "hub.end", "hub.most"))
     to_hub = (
         index.alias("x")
         .join(hubs.alias("h"), F.col("x.entry") == F.col("h.entry"))
