@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from churnhouse.llm.bpe import decode_ids, encode_texts
 from churnhouse.llm.decontamination import find_benchmark_passages
+from churnhouse.llm.fill_in_middle import fill_in_middle, original_text
 from churnhouse.llm.licenses import find_licenses
+from churnhouse.llm.packing import pack_documents
 from churnhouse.llm.personal_data import KINDS, find_personal_data, fit_potentials
 from churnhouse.llm.quality_model import fit_quality, score_quality
 from churnhouse.llm.quality_rules import apply_quality_rules
@@ -143,3 +145,23 @@ def quality_weights(docs: DataFrame, labels: DataFrame):
 def quality_rules(spark: SparkSession, source: str) -> DataFrame:
     """Documents that pass fixed limits and lie in the bulk of their source."""
     return apply_quality_rules(table(spark, source, "documents"))
+
+
+def rearranged_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Every document rearranged for learning to fill in its middle: digests of the result and of
+    the text restored from it."""
+    done = fill_in_middle(table(spark, source, "documents"))
+    return done.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 1,024 tokens."""
+    return pack_documents(table(spark, source, "documents"), tokenizer_path()).drop("ids")
