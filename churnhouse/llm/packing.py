@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnhouse.llm.batches import map_batches, small, stored, text_list
-from churnhouse.llm.bpe import load_tokenizer, transducer
+from churnhouse.llm.bpe import load_tokenizer
+from churnhouse.llm.rank_encoding import rank_encoder
 
 #: Ranks within a length stay below this; a length and a rank make one sortable number.
 _RANKS = 2**44
@@ -144,7 +145,7 @@ def _encoded(docs: DataFrame, tokenizer_path: str, window: int, end_id: int, id_
     end = struct.pack("<I", end_id)
 
     def make():
-        encoder, part = transducer(shared.value), TaskContext.get().partitionId()
+        encoder, part = rank_encoder(shared.value), TaskContext.get().partitionId()
         seen, windows_seen = Counter(), 0
 
         def each(batch: pa.RecordBatch):

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from churnhouse.llm.conversation_trie import build_trie
 from churnhouse.llm.fill_in_middle import Middles, fill_in_middle, original_text
 from churnhouse.llm.packing import Places, pack_documents, packed_sequences
+from churnhouse.llm.rank_encoding import RankEncoder
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -165,3 +166,15 @@ def test_remainders_are_packed_with_few_cuts(shape):
     if shape != "one length":
         order = np.argsort(at)
         assert (at[order][1:] == (at + lengths)[order][:-1]).all()
+
+
+def test_rank_encoder_gives_the_librarys_ids():
+    rng = random.Random(11)
+    signs = ["a", "'s", " ", "  ", "\n", "é", "日", "😀", "1", "²", "\u00a0", "\u3000", "\x00", "<|endoftext|>", ".", "e\u0301"]
+    texts = ["", "x" * 50_000, " " * 3000, *("".join(rng.choices(signs, k=30)) for _ in range(3000))]
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = RankEncoder(file.read())
+    library = Tokenizer.from_file(TOKENIZER)
+    for text in texts:
+        want = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
