@@ -493,7 +493,8 @@ def recurring_revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
 def discontinued_product_successors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where the customers of discontinued products went next."""
     L = layers(spark, source_dir)
-    return movements.discontinued_product_successors(L.churn_model_without_turnover.purchases, L.core_contract)
+    products = L.churn_model_without_turnover.products
+    return movements.discontinued_product_successors(products, L.core_purchase, L.core_contract)
 
 
 def approx_invoiced_contracts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

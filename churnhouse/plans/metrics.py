@@ -3,12 +3,16 @@
 Report purchases are core purchases of a core contract; report contracts are
 core contracts with at least one report purchase.
 
+Purchases are read once into a summary: one row per contract and product. Product
+lifetimes, contract metrics and the reports on discontinued products all come from it, so
+only reports that list single purchases read the purchases again.
+
 Every contract-level value is constant within a contract, so it is computed
 once per contract by aggregation (which combines partially before the
 shuffle) instead of by windows over every purchase row. The one value that
 depends on individual purchases, the churn cause, reduces to "is any last
 purchase of an unfinished product", which a single ``max`` answers: each
-purchase is encoded as ``2 * end_day + unfinished`` (a long, so the
+row is encoded as ``2 * end_day + unfinished`` (a long, so the
 aggregate stays a hash aggregate), and the greatest code has the latest end
 day and, among purchases ending that day, prefers an unfinished product.
 """
@@ -47,16 +51,30 @@ def report_purchases(core_purchases: DataFrame, core_contracts: DataFrame) -> Da
     return core_purchases.join(core_contracts.select("contract_id"), "contract_id", "left_semi")
 
 
-def product_lifetime(purchases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def purchase_summary(core_purchases: DataFrame, core_contracts: DataFrame) -> DataFrame:
+    """Report purchases as one row per contract and product: first start, first and last
+    end, and their number. Combined before the shuffle, so a contract with a large share of
+    all purchases is at most one row per product by then."""
+    # Every product has one type.
+    per_product = core_purchases.groupBy("contract_id", "product_id", "product_type").agg(
+        F.min("product_valid_from").alias("first_start"),
+        F.min("product_valid_to").alias("first_end"),
+        F.max("product_valid_to").alias("last_end"),
+        F.count(F.lit(1)).alias("purchases"),
+    )
+    return report_purchases(per_product, core_contracts)
+
+
+def product_lifetime(summary: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per product: earliest and latest purchase end, and whether it is finished.
 
     The earliest end is published as ``min_product_template_valid_from``.
     """
     return (
-        purchases.groupBy("product_id")
+        summary.groupBy("product_id")
         .agg(
-            F.min("product_valid_to").alias("min_product_template_valid_from"),
-            F.max("product_valid_to").alias("max_product_template_valid_to"),
+            F.min("first_end").alias("min_product_template_valid_from"),
+            F.max("last_end").alias("max_product_template_valid_to"),
         )
         .withColumn(
             "is_product_finished",
@@ -82,7 +100,8 @@ def product_lifetime_by_start(purchases: DataFrame, rules: Rules = DEFAULT_RULES
 class ChurnModel:
     """The serving-layer metrics at purchase and contract grain."""
 
-    purchases: DataFrame  # report purchases with product lifetime columns
+    purchases: DataFrame  # core purchases
+    products: DataFrame  # one row per contract and product, with the product's lifetime
     lifetime: DataFrame  # one row per product of a report purchase
     contracts: DataFrame  # one row per report contract, all contract metrics
 
@@ -92,26 +111,30 @@ def build_churn_model(
     core_purchases: DataFrame,
     issued_invoices: DataFrame | None,
     rules: Rules = DEFAULT_RULES,
+    summary: DataFrame | None = None,
+    lifetime: DataFrame | None = None,
 ) -> ChurnModel:
     """Compute every metric once; the report queries project from the result.
 
     ``issued_invoices`` may hold other contracts' invoices too, and is None when
-    no turnover metric is needed.
+    no turnover metric is needed. ``summary`` is the stored purchase summary;
+    ``lifetime`` is given when the contracts are only some of all.
     """
-    purchases = report_purchases(core_purchases, core_contracts)
-    lifetime = product_lifetime(purchases, rules)
+    if summary is None:
+        summary = purchase_summary(core_purchases, core_contracts)
+    if lifetime is None:
+        lifetime = product_lifetime(summary, rules)
     # One row per product, so adaptive execution broadcasts it back once its
     # real size is known.
-    with_life = purchases.join(lifetime, "product_id", "left")
+    products = summary.join(lifetime, "product_id", "left")
 
-    per_contract = with_life.groupBy("contract_id").agg(
-        F.min("product_valid_from").alias("_first_start"),
+    per_contract = products.groupBy("contract_id").agg(
+        F.min("first_start").alias("_first_start"),
         F.max(
-            F.unix_date("product_valid_to").cast("bigint") * 2
-            + F.when(F.col("is_product_finished"), 0).otherwise(1)
+            F.unix_date("last_end").cast("bigint") * 2 + F.when(F.col("is_product_finished"), 0).otherwise(1)
         ).alias("_last"),
         # Purchase ids are unique, so counting rows counts distinct purchases.
-        F.count("product_purchase_id").alias("product_purchase_count"),
+        F.sum("purchases").alias("product_purchase_count"),
     )
     c = core_contracts.join(per_contract, "contract_id", "inner")
     last_end = F.date_from_unix_date(F.floor(F.col("_last") / 2).cast("int"))
@@ -179,19 +202,14 @@ def build_churn_model(
             "count_product_purchase_category": bin_label(F.col("product_purchase_count"), PURCHASE_COUNT_BINS),
         }
     )
-    return ChurnModel(purchases=with_life, lifetime=lifetime, contracts=c)
+    return ChurnModel(core_purchases, products, lifetime, c)
 
 
-def purchase_effects(model: ChurnModel, contract_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Report purchases joined to their contract's metrics, with the
-    last-product flag and the effect of a discontinued product.
-
-    ``contract_columns`` names further contract-level columns to carry; the
-    contract side is joined once."""
+def _with_effects(rows: DataFrame, end: str, contracts: DataFrame, contract_columns: tuple[str, ...]) -> DataFrame:
     wanted = ["max_product_valid_to", "lost_or_existing"]
     wanted += [c for c in contract_columns if c not in wanted and c != "contract_id"]
-    joined = model.purchases.join(model.contracts.select("contract_id", *wanted), "contract_id", "inner")
-    is_last = true_or_false(F.col("product_valid_to") == F.col("max_product_valid_to"))
+    joined = rows.join(contracts.select("contract_id", *wanted), "contract_id", "inner")
+    is_last = true_or_false(F.col(end) == F.col("max_product_valid_to"))
     effect = (
         F.when(F.col("is_product_finished") & is_last & (F.col("lost_or_existing") == LOST), F.lit(LEADING_TO_LEAVING))
         .when(F.col("is_product_finished") & ~is_last, F.lit(NOT_LEADING_TO_LEAVING))
@@ -199,3 +217,18 @@ def purchase_effects(model: ChurnModel, contract_columns: tuple[str, ...] = ())
     return joined.withColumn("is_last_product", is_last).withColumn(
         "products_finished_leading_to_customer_left", effect
     )
+
+
+def purchase_effects(model: ChurnModel, contract_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Report purchases joined to their contract's metrics, with the
+    last-product flag and the effect of a discontinued product.
+
+    ``contract_columns`` names further contract-level columns to carry; the
+    contract side is joined once, which also drops purchases of unknown contracts."""
+    purchases = model.purchases.join(model.lifetime, "product_id", "left")
+    return _with_effects(purchases, "product_valid_to", model.contracts, contract_columns)
+
+
+def product_effects(model: ChurnModel) -> DataFrame:
+    """As ``purchase_effects``, with one row per contract and product: its last purchase counts."""
+    return _with_effects(model.products, "last_end", model.contracts, ())

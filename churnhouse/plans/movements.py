@@ -72,16 +72,16 @@ def recurring_revenue_bridge(
     )
 
 
-def discontinued_product_successors(purchases: DataFrame, core_contracts: DataFrame) -> DataFrame:
+def discontinued_product_successors(
+    products: DataFrame, purchases: DataFrame, core_contracts: DataFrame
+) -> DataFrame:
     """Where the customers of each discontinued product went: to a next product, to
     others they kept, or away.
 
-    ``purchases`` carry their product's ``is_product_finished``. They are reduced to a
-    row per contract and product, and to two products per contract and start day (one of
-    them is never the product left), before a contract's rows meet each other."""
-    held = purchases.groupBy("contract_id", "product_id", "is_product_finished").agg(
-        F.max("product_valid_to").alias("end")
-    )
+    ``products`` holds a row per contract and product. ``purchases`` are reduced to two
+    products per contract and start day (one of them is never the product left), before a
+    contract's rows meet each other."""
+    held = products.withColumnRenamed("last_end", "end")
     exits = held.filter(F.col("is_product_finished") & F.col("end").isNotNull()).select(
         "contract_id", F.col("product_id").alias("left_id"), F.col("end").alias("exit")
     )

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from churnhouse.plans import core, metrics, serving, staging
+from churnhouse.session import materialize
 from churnhouse.settings import DEFAULT_RULES, Rules
 from churnhouse.sources.raw import Extracts
 
@@ -81,16 +82,21 @@ class Layers:
         return core.contract_turnover(self.core_contract, self.issued_invoices)
 
     # L3 serving
+    @cached_property
+    def purchase_summary(self) -> DataFrame:
+        """Stored on first use, since several steps of a report read it."""
+        return materialize(metrics.purchase_summary(self.core_purchase, self.core_contract))
+
     @cached_property
     def churn_model(self) -> metrics.ChurnModel:
         return metrics.build_churn_model(
-            self.core_contract, self.core_purchase, self.issued_invoices, self.rules
+            self.core_contract, self.core_purchase, self.issued_invoices, self.rules, self.purchase_summary
         )
 
     @cached_property
     def churn_model_without_turnover(self) -> metrics.ChurnModel:
         return metrics.build_churn_model(
-            self.core_contract, self.core_purchase, None, self.rules
+            self.core_contract, self.core_purchase, None, self.rules, self.purchase_summary
         )
 
     @cached_property

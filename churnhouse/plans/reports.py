@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnhouse.functions.codes import first_match
 from churnhouse.operators.joins import first_per_key
-from churnhouse.plans.metrics import LEADING_TO_LEAVING, LOST, ChurnModel, purchase_effects
+from churnhouse.plans.metrics import LEADING_TO_LEAVING, LOST, ChurnModel, product_effects
 from churnhouse.settings import DEFAULT_RULES, Rules
 
 MONEY_SUM = "decimal(38,9)"
@@ -117,31 +117,25 @@ def purchase_intensity_by_bin(customers: DataFrame) -> DataFrame:
 def product_discontinuation(model: ChurnModel, core_products: DataFrame) -> DataFrame:
     """Per product: last valid date, discontinued or not, purchases, contracts,
     and the contracts lost through it."""
-    effects = purchase_effects(model)
     leading = F.col("products_finished_leading_to_customer_left") == LEADING_TO_LEAVING
-    per_product = effects.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.count_distinct("contract_id").alias("contracts"),
-    )
-    lost = (
-        effects.filter(leading)
-        .groupBy("product_id")
-        .agg(F.count_distinct("contract_id").alias("lost_contracts"))
+    per_product = (
+        product_effects(model)
+        .groupBy("product_id", "max_product_template_valid_to", "is_product_finished")
+        .agg(
+            F.sum("purchases").alias("purchases"),
+            F.count(F.lit(1)).alias("contracts"),
+            F.count_if(leading).alias("lost_contracts"),
+        )
     )
     names = first_per_key(core_products.select("product_id", "product_name"), "product_id")
-    return (
-        model.lifetime.join(per_product, "product_id", "left")
-        .join(lost, "product_id", "left")
-        .join(names, "product_id", "left")
-        .select(
-            "product_id",
-            "product_name",
-            "max_product_template_valid_to",
-            "is_product_finished",
-            F.coalesce("purchases", F.lit(0)).cast("bigint").alias("purchases"),
-            F.coalesce("contracts", F.lit(0)).cast("bigint").alias("contracts"),
-            F.coalesce("lost_contracts", F.lit(0)).cast("bigint").alias("lost_contracts"),
-        )
+    return per_product.join(names, "product_id", "left").select(
+        "product_id",
+        "product_name",
+        "max_product_template_valid_to",
+        "is_product_finished",
+        "purchases",
+        "contracts",
+        "lost_contracts",
     )
 
 
@@ -328,7 +322,7 @@ def last_product_type_churn(model: ChurnModel) -> DataFrame:
     """Per product type of a contract's last purchases: contracts and lost
     contracts. A contract whose tied last purchases have several types counts
     once under each of them."""
-    effects = purchase_effects(model).filter(F.col("is_last_product"))
+    effects = product_effects(model).filter(F.col("is_last_product"))
     per_contract = effects.select("product_type", "contract_id", "lost_or_existing").distinct()
     return per_contract.groupBy("product_type").agg(
         F.count(F.lit(1)).alias("contracts"),

@@ -24,10 +24,10 @@ from churnhouse import docs
 from churnhouse.plans import suites
 from churnhouse.plans.pipeline import Layers
 from churnhouse.plans.core import core_invoice
-from churnhouse.plans.metrics import build_churn_model
+from churnhouse.plans.metrics import build_churn_model, purchase_summary
 from churnhouse.plans.serving import customer_report, purchase_report
 from churnhouse.schemas import RAW_TABLES
-from churnhouse.session import shared_dir
+from churnhouse.session import materialize, shared_dir
 from churnhouse.settings import DEFAULT_RULES, Rules
 from churnhouse.sources.raw import Extracts, extract_path, read_extract
 from churnhouse.sources.store import publish_view, write_table
@@ -113,7 +113,8 @@ def build_core(layers: Layers, root: str) -> dict[str, DataFrame]:
 
 
 def build_serving(core: dict[str, DataFrame], root: str, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    model = build_churn_model(core["core_contract"], core["core_purchase"], core["core_invoice"], rules)
+    summary = materialize(purchase_summary(core["core_purchase"], core["core_contract"]))
+    model = build_churn_model(core["core_contract"], core["core_purchase"], core["core_invoice"], rules, summary)
     purchases = _store(purchase_report(model), root, "L3", "serving", "purchase_report")
     customers = _store(customer_report(model), root, "L3", "serving", "customer_report")
     return {"purchase_report": purchases, "customer_report": customers}

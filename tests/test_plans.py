@@ -78,3 +78,21 @@ def test_invoices_are_combined_before_their_shuffle(spark, job):
     scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "invoice_id_contract" in line)
     shuffle = max(i for i, line in enumerate(lines[:scan]) if "Exchange" in line)
     assert any("partial_" in line for line in lines[shuffle:scan])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "purchase_report",
+        "customer_report",
+        "discontinuation_effect",
+        "product_discontinuation",
+        "top_products_by_lost_contracts",
+        "last_product_type_churn",
+        "discontinued_product_successors",
+    ],
+)
+def test_purchases_are_scanned_at_most_twice(spark, job):
+    # The stored summary takes one scan, which is over when the plan is made.
+    text = plan_text(getattr(jobs, job)(spark, data_dir("sf0.01")))
+    assert text.count("product_purchase.parquet") <= 1
