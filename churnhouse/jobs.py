@@ -8,11 +8,15 @@ return what they published; the others return a lazy DataFrame.
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnhouse import docs
 from churnhouse import warehouse as wh
+from churnhouse.deliveries import load_customers, update_customers
 from churnhouse.functions.codes import INVOICE_TYPES
 from churnhouse.operators import quality as dq
 from churnhouse.operators.chains import chain_summary, resolve_chains
@@ -560,6 +564,21 @@ def contract_delivery_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_into_store(spark, path, delivery, ["id_contract"], ["load_date"], RULES.store_buckets)
 
 
+def serving_delivery_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the customer table up to date with the latest delivery; the customers it changed.
+
+    The table is first loaded from all earlier deliveries, in a folder of its own for each run."""
+    extracts = read_extracts(spark, source_dir)
+    tables = {"contract": extracts.contract, "product_purchase": extracts.product_purchase}
+    latest = max((day for df in tables.values() if (day := df.agg(F.max("load_date")).first()[0])), default=None)
+    new = F.col("load_date").eqNullSafe(F.lit(latest).cast("date"))
+    earlier = Layers(replace(extracts, **{name: df.filter(~new) for name, df in tables.items()}), RULES)
+    path = f"{_root(spark, source_dir)}/stores/customer_report/{uuid.uuid4().hex}"
+    load_customers(spark, path, earlier)
+    named = [df.filter(new).select(F.col("id_contract").alias("contract_id")) for df in tables.values()]
+    return update_customers(spark, path, Layers(extracts, RULES), named[0].union(named[1]))
+
+
 def _stream_paths(spark: SparkSession, source_dir: str, job: str) -> streams.StreamPaths:
     # One folder per job, so jobs that read the same feed never share progress.
     return streams.StreamPaths(f"{_root(spark, source_dir)}/streams/{job}")
