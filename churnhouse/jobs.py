@@ -21,7 +21,7 @@ from churnhouse.functions.codes import INVOICE_TYPES
 from churnhouse.operators import quality as dq
 from churnhouse.operators.chains import chain_summary, resolve_chains
 from churnhouse.operators.upsert import merge_into_store
-from churnhouse.plans import core, customers, estimates, metrics, model, movements, references, reports, suites
+from churnhouse.plans import core, customers, estimates, forecast, metrics, model, movements, references, reports, suites
 from churnhouse.plans.pipeline import Layers
 from churnhouse.schemas import RAW_TABLES
 from churnhouse.settings import DEFAULT_RULES, Rules
@@ -521,6 +521,17 @@ def churn_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.churn_propensity(_contracts(spark, source_dir), RULES.churn_cutoff).scores
 
 
+def churn_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each active customer's chance to leave within a year, for this year and the last."""
+    L = layers(spark, source_dir)
+    return forecast.churn_forecast(L.core_contract, L.core_purchase, L.issued_invoices, L.rules)
+
+
+def churn_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well last year's forecast told the customers that left from those that stayed."""
+    return forecast.forecast_accuracy(churn_forecast(spark, source_dir))
+
+
 # --------------------------------------------------------- invoice chains
 
 

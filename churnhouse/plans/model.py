@@ -27,8 +27,6 @@ NUMERIC_FEATURES = (
     "log_turnover",
     "has_turnover",
     "weighted_count",
-    "purchase_tenure",
-    "is_unlimited",
     "prolonged",
     "sends_email",
 )
@@ -39,7 +37,7 @@ def churn_features(customers: DataFrame, as_of) -> DataFrame:
     """Model features of each report contract; ``label`` is 1 for lost.
 
     Attributes that restate the churn rule itself (the end date, the end
-    reason, the last activity date and the churn cause) are left out, so the
+    reason, the last activity date, the tenure up to it and the churn cause) are left out, so the
     model has to learn from behaviour rather than read the answer."""
     turnover = F.col("contract_turnover_wo_vat_usd").cast("double")
     return customers.select(
@@ -55,8 +53,6 @@ def churn_features(customers: DataFrame, as_of) -> DataFrame:
         F.coalesce(F.col("turnover_weighted_product_purchase_count").cast("double"), F.lit(0.0)).alias(
             "weighted_count"
         ),
-        F.coalesce(F.col("product_purchase_length_in_months").cast("double"), F.lit(0.0)).alias("purchase_tenure"),
-        F.when(F.col("product_purchase_length_in_months") == 150, 1.0).otherwise(0.0).alias("is_unlimited"),
         F.when(F.col("flag_prolongation"), 1.0).otherwise(0.0).alias("prolonged"),
         F.when(F.col("flag_send_email"), 1.0).otherwise(0.0).alias("sends_email"),
         F.coalesce(F.col("branch_id").cast("string"), F.lit("none")).alias("branch"),
