@@ -55,45 +55,14 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     )
 
 
-def null_rows(df: DataFrame, column: str) -> DataFrame:
-    return df.filter(F.col(column).isNull())
-
-
-def _key_match(child: DataFrame, parent: DataFrame, child_key: Column | str, parent_key: str) -> tuple:
-    key = F.col(child_key) if isinstance(child_key, str) else child_key
-    keyed = child.withColumn("_child_key", key)
-    parents = parent.select(F.col(parent_key).alias("_child_key")).filter(F.col("_child_key").isNotNull()).distinct()
-    return keyed, parents
-
-
-def orphans(child: DataFrame, parent: DataFrame, child_key: Column | str, parent_key: str) -> DataFrame:
+def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
     """Child rows whose key matches no parent key; NULL child keys count as orphans."""
-    keyed, parents = _key_match(child, parent, child_key, parent_key)
-    return keyed.join(parents, "_child_key", "left_anti").drop("_child_key")
+    return child.join(parent.select(F.col(parent_key).alias(child_key)), child_key, "left_anti").select(*child.columns)
 
 
-def matched(child: DataFrame, parent: DataFrame, child_key: Column | str, parent_key: str) -> DataFrame:
+def matched(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose key matches some parent key; repeated parents never multiply rows."""
-    keyed, parents = _key_match(child, parent, child_key, parent_key)
-    return keyed.join(parents, "_child_key", "left_semi").drop("_child_key")
-
-
-def match_counts(child: DataFrame, parent: DataFrame, child_key: Column | str, parent_key: str) -> DataFrame:
-    """One row: ``child_rows``, ``matched_rows``, ``orphan_rows`` (NULL keys are orphans).
-
-    Child rows are first counted per key (a partial aggregation, so a key
-    holding a third of the rows shrinks to one row per task before the
-    shuffle); only distinct keys meet the distinct parent keys.
-    """
-    keyed, parents = _key_match(child, parent, child_key, parent_key)
-    per_key = keyed.groupBy("_child_key").agg(F.count(F.lit(1)).alias("_n"))
-    flagged = per_key.join(parents.withColumn("_hit", F.lit(True)), "_child_key", "left")
-    hit = F.col("_hit").isNotNull()
-    return flagged.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("child_rows"),
-        F.coalesce(F.sum(F.when(hit, F.col("_n"))), F.lit(0)).cast("bigint").alias("matched_rows"),
-        F.coalesce(F.sum(F.when(~hit, F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-    )
+    return child.join(parent.select(key), key, "left_semi").select(*child.columns)
 
 
 def domain(df: DataFrame, column: str) -> DataFrame:
@@ -192,14 +161,6 @@ def orphan_boundary(
     )
 
 
-def check_row(table_name: str, check_name: str, failing: Column) -> list[Column]:
-    return [
-        F.lit(table_name).alias("table_name"),
-        F.lit(check_name).alias("check_name"),
-        failing.cast("bigint").alias("failing_rows"),
-    ]
-
-
 def _union_all(spark: SparkSession, parts: Sequence[DataFrame], schema: str) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], schema)
@@ -211,22 +172,3 @@ def _union_all(spark: SparkSession, parts: Sequence[DataFrame], schema: str) ->
 
 def union_all(spark: SparkSession, parts: Sequence[DataFrame], schema: str = CHECK_SCHEMA) -> DataFrame:
     return _union_all(spark, parts, schema)
-
-
-def duplicate_key_count(df: DataFrame, key: str) -> DataFrame:
-    """One row, ``failing_rows``: distinct non-NULL keys occurring more than once."""
-    return duplicate_keys(df, [key]).agg(F.count(F.lit(1)).alias("failing_rows"))
-
-
-def null_key_count(df: DataFrame, key: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(key).isNull()).alias("failing_rows"))
-
-
-def labelled(df: DataFrame, table_name: str, check_name: str) -> DataFrame:
-    """Attach labels to a one-row ``failing_rows`` frame."""
-    return df.select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(check_name).alias("check_name"),
-        F.col("failing_rows").cast("bigint"),
-    )
-

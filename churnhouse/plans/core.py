@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnhouse.functions import gross_of_vat, net_of_vat, true_or_false
 from churnhouse.functions.codes import INVOICE_CODE
 from churnhouse.functions.money import MONEY_SUM
-from churnhouse.operators.quality import balance, reconcile
+from churnhouse.operators.quality import balance, matched, reconcile
 from churnhouse.operators.sequence import number_within
 from churnhouse.settings import DEFAULT_RULES, Rules
 
@@ -26,7 +26,7 @@ def _kept_category(rules: Rules):
     return F.col("product_category").isin(*rules.kept_categories)
 
 
-def _rejected_category(rules: Rules):
+def rejected_category(rules: Rules):
     # Written independently of the keep rule, NULL named explicitly.
     return F.col("product_category").isNull() | ~F.col("product_category").isin(*rules.kept_categories)
 
@@ -92,7 +92,7 @@ def issued_invoices(staged_invoice: DataFrame, rules: Rules = DEFAULT_RULES) ->
 def kept_invoices(staged_invoice: DataFrame, core_contracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Issued invoices whose contract is a core contract."""
     issued = issued_invoices(staged_invoice, rules)
-    return issued.join(core_contracts.select("contract_id"), "contract_id", "left_semi").select(*issued.columns)
+    return matched(issued, core_contracts, "contract_id")
 
 
 def core_invoice(staged_invoice: DataFrame, core_contracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -125,6 +125,11 @@ def contract_turnover(core_contracts: DataFrame, issued: DataFrame) -> DataFrame
     return core_contracts.select("contract_id").join(sums, "contract_id", "left")
 
 
+def rejected_invoice():
+    """Not issued, or not of type 'invoice'. Written independently of the keep rule."""
+    return ~F.col("flag_invoice_issued") | (F.col("invoice_type") != "invoice")
+
+
 def invoice_reconciliation(staged_invoice: DataFrame, core_invoices: DataFrame, core_contracts: DataFrame) -> DataFrame:
     """Kept core invoices plus rejected staged invoices equal the staged rows.
 
@@ -134,7 +139,7 @@ def invoice_reconciliation(staged_invoice: DataFrame, core_invoices: DataFrame,
     so only distinct contracts meet the core contract ids."""
     per_contract = staged_invoice.groupBy(
         "contract_id",
-        (~F.col("flag_invoice_issued") | (F.col("invoice_type") != "invoice")).alias("_bad_row"),
+        rejected_invoice().alias("_bad_row"),
     ).agg(F.count(F.lit(1)).alias("_n"))
     known = core_contracts.select("contract_id").distinct().withColumn("_known", F.lit(True))
     flagged = per_contract.join(known, "contract_id", "left")
@@ -148,4 +153,4 @@ def invoice_reconciliation(staged_invoice: DataFrame, core_invoices: DataFrame,
 
 def category_reconciliation(staged: DataFrame, kept: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Kept rows plus rows of a rejected category equal the staged rows."""
-    return reconcile(staged, kept, _rejected_category(rules))
+    return reconcile(staged, kept, rejected_category(rules))

@@ -34,6 +34,7 @@ from churnhouse.functions import (
     true_or_false,
     weighted_count,
 )
+from churnhouse.operators.quality import matched
 from churnhouse.settings import DEFAULT_RULES, Rules
 
 LOST = "lost"
@@ -48,7 +49,7 @@ NOT_LEADING_TO_LEAVING = "not leading to customer left"
 
 def report_purchases(core_purchases: DataFrame, core_contracts: DataFrame) -> DataFrame:
     """Core purchases whose contract is a core contract (orphans drop out)."""
-    return core_purchases.join(core_contracts.select("contract_id"), "contract_id", "left_semi")
+    return matched(core_purchases, core_contracts, "contract_id")
 
 
 def purchase_summary(core_purchases: DataFrame, core_contracts: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Each suite is one summary DataFrame of ``(table_name, check_name,
 failing_rows)``. Findings are rows, never exceptions, so known defects
 (orphans from the contract extract's time cut-off, duplicate lookup rows) are
-reported without stopping a run.
+reported without stopping a run. All checks of a suite come from one pass over its tables.
 """
 
 from __future__ import annotations
@@ -12,66 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnhouse.functions.codes import INVOICE_TYPES, UNKNOWN_INVOICE_TYPE
-from churnhouse.operators.quality import (
-    duplicate_key_count,
-    labelled,
-    match_counts,
-    union_all,
-)
-from churnhouse.plans.core import category_reconciliation, invoice_reconciliation
+from churnhouse.operators.tally import Tally
+from churnhouse.plans.core import rejected_category, rejected_invoice
 from churnhouse.plans.pipeline import Layers
 from churnhouse.schemas import RAW_KEYS
 
 
-def _nulls(df: DataFrame, table: str, checks: dict[str, str]) -> DataFrame:
-    """Several NULL counts of one table in a single pass, one row per check."""
-    counted = df.agg(*[F.count_if(F.col(c).isNull()).alias(name) for name, c in checks.items()])
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("failing_rows")) for name in checks])
-    )
-    return counted.select(stacked.alias("_c")).select(
-        F.lit(table).alias("table_name"), "_c.check_name", F.col("_c.failing_rows").cast("bigint").alias("failing_rows")
-    )
-
-
-def _orphan_count(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
-    """Child rows with a non-NULL key absent from the parent."""
-    counts = match_counts(child.filter(F.col(child_key).isNotNull()), parent, child_key, parent_key)
-    return counts.select(F.col("orphan_rows").alias("failing_rows"))
-
-
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failing_rows"))
+def _keys(tally: Tally, table: str, key: str) -> None:
+    tally.repeated_keys(table, "duplicate_key", key)
+    tally.failing(table, "null_key", F.col(key).isNull())
 
 
 def raw_quality_suite(spark: SparkSession, layers: Layers) -> DataFrame:
-    raw = layers.raw.as_dict()
-    parts = []
+    tally = Tally(layers.raw.as_dict())
     for table, key in RAW_KEYS.items():
-        parts.append(labelled(duplicate_key_count(raw[table], key), table, "duplicate_key"))
-        nulls = {"null_key": key}
-        if table == "package_status":
-            nulls["null_name"] = "name"
-        if table == "product_purchase":
-            nulls.update({"null_start": "start_date", "null_end": "end_date"})
-        parts.append(_nulls(raw[table], table, nulls))
-    purchase, invoice = raw["product_purchase"], raw["invoice"]
-    parts += [
-        labelled(_orphan_count(purchase, raw["contract"], "id_contract", "id_contract"), "product_purchase", "orphan_contract"),
-        labelled(
-            _orphan_count(purchase, raw["product"], "id_package_template", "id_product"), "product_purchase", "orphan_product"
-        ),
-        labelled(
-            _orphan_count(purchase, raw["package_status"], "package_status", "id_status"), "product_purchase", "orphan_status"
-        ),
-        labelled(_orphan_count(invoice, raw["contract"], "invoice_id_contract", "id_contract"), "invoice", "orphan_contract"),
-        labelled(
-            _count(invoice.filter(F.col("invoice_type").isNotNull() & ~F.col("invoice_type").isin(*INVOICE_TYPES))),
-            "invoice",
-            "unexpected_type",
-        ),
-    ]
-    return union_all(spark, parts)
+        _keys(tally, table, key)
+    tally.failing("package_status", "null_name", F.col("name").isNull())
+    tally.failing("product_purchase", "null_start", F.col("start_date").isNull())
+    tally.failing("product_purchase", "null_end", F.col("end_date").isNull())
+    tally.orphans("product_purchase", "orphan_contract", "id_contract", "contract", "id_contract")
+    tally.orphans("product_purchase", "orphan_product", "id_package_template", "product", "id_product")
+    tally.orphans("product_purchase", "orphan_status", "package_status", "package_status", "id_status")
+    tally.orphans("invoice", "orphan_contract", "invoice_id_contract", "contract", "id_contract")
+    tally.failing("invoice", "unexpected_type", ~F.col("invoice_type").isin(*INVOICE_TYPES))
+    return tally.summary(spark)
 
 
 # Staged query -> (raw table it comes from, key column).
@@ -86,29 +50,18 @@ STAGED_KEYS = {
 
 
 def staging_quality_suite(spark: SparkSession, layers: Layers) -> DataFrame:
-    raw = layers.raw.as_dict()
-    parts = []
+    tally = Tally(layers.raw.as_dict() | {name: getattr(layers, name) for name in STAGED_KEYS})
     for name, (raw_table, key) in STAGED_KEYS.items():
-        staged = getattr(layers, name)
-        parts.append(labelled(duplicate_key_count(staged, key), name, "duplicate_key"))
-        parts.append(_nulls(staged, name, {"null_key": key}))
-        # Raw rows count +1 and staged rows -1; the sum is the rows removed.
-        signed = raw[raw_table].select(F.lit(1).alias("_w")).unionByName(staged.select(F.lit(-1).alias("_w")))
-        removed = signed.agg(F.coalesce(F.sum("_w"), F.lit(0)).alias("failing_rows"))
-        parts.append(labelled(removed, name, "rows_removed"))
-    purchase, invoice = layers.stage_purchase, layers.stage_invoice
-    parts += [
-        labelled(_orphan_count(purchase, layers.stage_contract, "contract_id", "contract_id"), "stage_purchase", "orphan_contract"),
-        labelled(_orphan_count(purchase, layers.stage_product, "product_id", "product_id"), "stage_purchase", "unmatched_product"),
-        labelled(
-            _orphan_count(purchase, layers.stage_package_status, "product_status_id", "product_status_id"),
-            "stage_purchase",
-            "unmatched_status",
-        ),
-        labelled(_orphan_count(invoice, layers.stage_contract, "contract_id", "contract_id"), "stage_invoice", "orphan_contract"),
-        labelled(_count(invoice.filter(F.col("invoice_type") == UNKNOWN_INVOICE_TYPE)), "stage_invoice", "unknown_type"),
-    ]
-    return union_all(spark, parts)
+        _keys(tally, name, key)
+        tally.removed(name, "rows_removed", raw_table)
+    tally.orphans("stage_purchase", "orphan_contract", "contract_id", "stage_contract", "contract_id")
+    tally.orphans("stage_purchase", "unmatched_product", "product_id", "stage_product", "product_id")
+    tally.orphans(
+        "stage_purchase", "unmatched_status", "product_status_id", "stage_package_status", "product_status_id"
+    )
+    tally.orphans("stage_invoice", "orphan_contract", "contract_id", "stage_contract", "contract_id")
+    tally.failing("stage_invoice", "unknown_type", F.col("invoice_type") == UNKNOWN_INVOICE_TYPE)
+    return tally.summary(spark)
 
 
 CORE_KEYS = {
@@ -126,31 +79,20 @@ def core_quality_suite(spark: SparkSession, layers: Layers, core: dict[str, Data
     # an unstored invoice table is checked before numbering.
     computed = {name: getattr(layers, name) for name in ("core_contract", "core_product", "core_purchase")}
     computed["core_invoice"] = layers.invoices_for_turnover
-    tables = {name: (core or {}).get(name, computed[name]) for name in CORE_KEYS}
-    parts = []
+    staged = {name: getattr(layers, name) for name in ("stage_product", "stage_purchase", "stage_invoice")}
+    tally = Tally(staged | {name: (core or {}).get(name, computed[name]) for name in CORE_KEYS})
     for name, key in CORE_KEYS.items():
-        parts.append(labelled(duplicate_key_count(tables[name], key), name, "duplicate_key"))
-        parts.append(_nulls(tables[name], name, {"null_key": key}))
-    contracts = tables["core_contract"]
-    parts += [
-        labelled(
-            _orphan_count(tables["core_purchase"], contracts, "contract_id", "contract_id"), "core_purchase", "orphan_contract"
-        ),
-        _nulls(tables["core_purchase"], "core_purchase", {"null_contract": "contract_id"}),
-        labelled(
-            _orphan_count(tables["core_invoice"], contracts, "contract_id", "contract_id"), "core_invoice", "orphan_contract"
-        ),
-    ]
-    reconciliations = {
-        "core_invoice": invoice_reconciliation(layers.stage_invoice, tables["core_invoice"], contracts),
-        "core_purchase": category_reconciliation(layers.stage_purchase, tables["core_purchase"], layers.rules),
-        "core_product": category_reconciliation(layers.stage_product, tables["core_product"], layers.rules),
-    }
-    for name, rec in reconciliations.items():
-        parts.append(
-            labelled(rec.select(F.when(F.col("balanced"), 0).otherwise(1).alias("failing_rows")), name, "unreconciled")
-        )
-    return union_all(spark, parts)
+        _keys(tally, name, key)
+    tally.failing("core_purchase", "null_contract", F.col("contract_id").isNull())
+    tally.orphans("core_purchase", "orphan_contract", "contract_id", "core_contract", "contract_id")
+    tally.orphans("core_invoice", "orphan_contract", "contract_id", "core_contract", "contract_id")
+    rejected = rejected_category(layers.rules)
+    tally.unreconciled("core_purchase", "unreconciled", "stage_purchase", rejected)
+    tally.unreconciled("core_product", "unreconciled", "stage_product", rejected)
+    tally.unreconciled(
+        "core_invoice", "unreconciled", "stage_invoice", rejected_invoice(), key="contract_id", parent="core_contract"
+    )
+    return tally.summary(spark)
 
 
 def referential_integrity_summary(spark: SparkSession, layers: Layers) -> DataFrame:
@@ -158,21 +100,16 @@ def referential_integrity_summary(spark: SparkSession, layers: Layers) -> DataFr
 
     Branch ids are numbers in the facts and text in the lookup; the number is
     written as decimal text and compared exactly."""
-    raw = layers.raw
-    relations = [
-        ("purchase_contract", raw.product_purchase, F.col("id_contract"), raw.contract, "id_contract"),
-        ("purchase_product", raw.product_purchase, F.col("id_package_template"), raw.product, "id_product"),
-        ("purchase_status", raw.product_purchase, F.col("package_status"), raw.package_status, "id_status"),
-        ("invoice_contract", raw.invoice, F.col("invoice_id_contract"), raw.contract, "id_contract"),
-        ("contract_branch", raw.contract, F.col("id_branch").cast("string"), raw.branch, "id_branch"),
-        ("purchase_branch", raw.product_purchase, F.col("id_branch").cast("string"), raw.branch, "id_branch"),
-        ("invoice_branch", raw.invoice, F.col("id_branch").cast("string"), raw.branch, "id_branch"),
-    ]
-    parts = [
-        match_counts(child, parent, key, parent_key).select(
-            F.lit(name).alias("relation"), "child_rows", "matched_rows", "orphan_rows"
-        )
-        for name, child, key, parent, parent_key in relations
-    ]
-    return union_all(spark, parts, "relation string, child_rows bigint, matched_rows bigint, orphan_rows bigint")
-
+    tally = Tally(layers.raw.as_dict())
+    tally.references("product_purchase", "purchase_contract", "id_contract", "contract", "id_contract")
+    tally.references("product_purchase", "purchase_product", "id_package_template", "product", "id_product")
+    tally.references("product_purchase", "purchase_status", "package_status", "package_status", "id_status")
+    tally.references("invoice", "invoice_contract", "invoice_id_contract", "contract", "id_contract")
+    for table, name in (("contract", "contract"), ("product_purchase", "purchase"), ("invoice", "invoice")):
+        tally.references(table, f"{name}_branch", "id_branch", "branch", "id_branch")
+    return tally.figures(spark).select(
+        F.col("check_name").alias("relation"),
+        F.col("rows").alias("child_rows"),
+        (F.col("rows") - F.col("unknown")).alias("matched_rows"),
+        F.col("unknown").alias("orphan_rows"),
+    )

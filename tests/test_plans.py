@@ -6,6 +6,7 @@ import io
 import pytest
 
 from churnhouse import jobs
+from churnhouse.plans import suites
 from churnhouse.plans.pipeline import Layers
 from churnhouse.sources.raw import read_extracts
 from tests.conftest import data_dir
@@ -96,3 +97,13 @@ def test_purchases_are_scanned_at_most_twice(spark, job):
     # The stored summary takes one scan, which is over when the plan is made.
     text = plan_text(getattr(jobs, job)(spark, data_dir("sf0.01")))
     assert text.count("product_purchase.parquet") <= 1
+
+
+@pytest.mark.parametrize(
+    "job", ["raw_quality_suite", "staging_quality_suite", "core_quality_suite", "referential_integrity_summary"]
+)
+def test_suites_scan_each_fact_table_at_most_twice(spark, job):
+    L = Layers(read_extracts(spark, data_dir("sf0.01")))
+    text = plan_text(getattr(suites, job)(spark, L))
+    for table in ("product_purchase", "invoice"):
+        assert 1 <= text.count(f"/{table}.parquet") <= 2
