@@ -639,6 +639,13 @@ def stream_monthly_invoice_totals(spark: SparkSession, source_dir: str) -> DataF
 # ------------------------------------------------------------ whole refresh
 
 
+def warehouse_data_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the core and serving tables, then document every column from what is stored."""
+    root = _root(spark, source_dir)
+    wh.build_serving(wh.build_core(layers(spark, source_dir), root), root, RULES)
+    return wh.data_dictionary(spark)
+
+
 def warehouse_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild every layer in order and the quality suites; rows per published object."""
     return wh.full_refresh(spark, source_dir, _root(spark, source_dir), RULES)

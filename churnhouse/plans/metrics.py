@@ -25,10 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnhouse.functions import (
-    CONTRACT_TENURE_BINS,
-    PURCHASE_COUNT_BINS,
-    TURNOVER_BINS,
-    WEIGHTED_COUNT_BINS,
     bin_label,
     month_diff,
     true_or_false,
@@ -188,19 +184,21 @@ def build_churn_model(
             weighted_count(F.col("product_purchase_count"), turnover),
         ).withColumns(
             {
-                "contract_turnover_wo_vat_category": bin_label(turnover, TURNOVER_BINS),
+                "contract_turnover_wo_vat_category": bin_label(turnover, rules.turnover_bins),
                 "turnover_weighted_product_purchase_count_category": bin_label(
-                    F.col("turnover_weighted_product_purchase_count"), WEIGHTED_COUNT_BINS
+                    F.col("turnover_weighted_product_purchase_count"), rules.weighted_count_bins
                 ),
             }
         )
     c = c.withColumns(
         {
-            "contract_length_in_months_category": bin_label(F.col("contract_length_in_months"), CONTRACT_TENURE_BINS),
+            "contract_length_in_months_category": bin_label(
+                F.col("contract_length_in_months"), rules.contract_tenure_bins
+            ),
             "product_purchase_length_category": bin_label(
-                F.col("product_purchase_length_in_months"), CONTRACT_TENURE_BINS
+                F.col("product_purchase_length_in_months"), rules.purchase_tenure_bins
             ),
-            "count_product_purchase_category": bin_label(F.col("product_purchase_count"), PURCHASE_COUNT_BINS),
+            "count_product_purchase_category": bin_label(F.col("product_purchase_count"), rules.purchase_count_bins),
         }
     )
     return ChurnModel(core_purchases, products, lifetime, c)

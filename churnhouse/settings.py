@@ -6,6 +6,14 @@ import datetime as _dt
 from dataclasses import dataclass
 from decimal import Decimal
 
+from churnhouse.functions.bins import (
+    CONTRACT_TENURE_BINS,
+    PURCHASE_COUNT_BINS,
+    TURNOVER_BINS,
+    WEIGHTED_COUNT_BINS,
+    Bins,
+)
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -35,6 +43,12 @@ class Rules:
     churn_cutoff: _dt.date = _dt.date(2024, 10, 1)
     # A contract whose products all ended before this date is lost.
     inactivity_cutoff: _dt.date = _dt.date(2024, 7, 1)
+    # Labelled ranges of the report metrics.
+    contract_tenure_bins: Bins = CONTRACT_TENURE_BINS
+    purchase_tenure_bins: Bins = CONTRACT_TENURE_BINS
+    purchase_count_bins: Bins = PURCHASE_COUNT_BINS
+    turnover_bins: Bins = TURNOVER_BINS
+    weighted_count_bins: Bins = WEIGHTED_COUNT_BINS
     # Hash buckets of new stored, upsertable tables; a store keeps its own number.
     store_buckets: int = 16
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnhouse import docs
+from churnhouse.operators.quality import null_counts, union_all
 from churnhouse.plans import suites
 from churnhouse.plans.pipeline import Layers
 from churnhouse.plans.core import core_invoice
@@ -202,35 +203,82 @@ def export_serving(spark: SparkSession, serving: dict[str, DataFrame], root: str
 
 
 def layer_documentation(spark: SparkSession, layers: Layers) -> DataFrame:
-    """Descriptions, key roles and lineage of every table, view and column.
+    """Descriptions, key roles, lineage and filling of every table, view and column.
 
-    Built from the schemas of the layer frames (no data is read); one row per
-    object (``column_name`` NULL) and one per column."""
+    One row per object (``column_name`` NULL) and one per column, with the object's rows and
+    the column's NULLs, counted in one pass over each object."""
     frames = dict(layers.raw.as_dict())
     frames.update({name: getattr(layers, name) for name in STAGED_VIEWS + CORE_TABLES + SERVING_TABLES})
-    rows = []
+    # Nothing to count depends on the invoices' numbers.
+    counted = frames | {"core_invoice": layers.invoices_for_turnover.withColumn("invoice_order", F.lit(1))}
+    rows, counts = [], []
     for name, df in frames.items():
         layer, kind, description, sources = docs.TABLES[name]
         lineage = ", ".join(sources) if sources else None
         rows.append((layer, name, kind, None, None, None, None, lineage, description))
         column_docs = docs.column_docs(name, df.columns)
         for i, field in enumerate(df.schema.fields, start=1):
-            rows.append(
-                (
-                    layer,
-                    name,
-                    kind,
-                    field.name,
-                    i,
-                    field.dataType.simpleString(),
-                    docs.KEY_ROLES.get((name, field.name)),
-                    lineage,
-                    column_docs.get(field.name),
-                )
-            )
+            role = docs.KEY_ROLES.get((name, field.name))
+            data_type = field.dataType.simpleString()
+            rows.append((layer, name, kind, field.name, i, data_type, role, lineage, column_docs.get(field.name)))
+        counts.append(null_counts(counted[name]).select(F.lit(name).alias("name"), "ordinal", "total_rows", "null_rows"))
     schema = (
         "layer string, object_name string, object_kind string, column_name string, ordinal int, "
         "data_type string, key_role string, lineage string, description string"
     )
+    filled = union_all(spark, counts)
+    documented = spark.createDataFrame(rows, schema).withColumnRenamed("ordinal", "place")
+    # The row of an object takes the count of its first column.
+    place = (F.col("name") == F.col("object_name")) & (F.col("ordinal") == F.coalesce("place", F.lit(1)))
+    return documented.join(filled, place, "left").select(
+        "layer",
+        "object_name",
+        "object_kind",
+        "column_name",
+        F.col("place").alias("ordinal"),
+        "data_type",
+        "key_role",
+        "lineage",
+        "description",
+        F.col("total_rows").alias("row_count"),
+        F.when(F.col("column_name").isNotNull(), F.col("null_rows")).alias("null_rows"),
+    )
+
+
+def data_dictionary(spark: SparkSession) -> DataFrame:
+    """Every column of the stored core and serving tables as the catalog has it: type, key role and
+    description, with the table's rows and the column's NULLs and distinct values.
+
+    Each table is read once: its values are stacked by column and counted where they are
+    before they move."""
+    parts = []
+    for layer, names in (("L2", CORE_TABLES), ("L3", SERVING_TABLES)):
+        for name in names:
+            table = spark.table(f"{DATABASES[layer]}.{name}")
+            parts.append(_described(spark, name, table).join(_column_profile(table), "column_name"))
+    return union_all(spark, parts)
+
+
+def _described(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    rows = []
+    for field in table.schema.fields:
+        role = "PK" if docs.KEY_ROLES.get((name, field.name)) == "PK" else "FK" if field.name.endswith("_id") else None
+        rows.append((name, field.name, field.dataType.simpleString(), role, field.metadata.get("comment")))
+    schema = "table_name string, column_name string, data_type string, key_role string, description string"
     return spark.createDataFrame(rows, schema)
 
+
+def _column_profile(table: DataFrame) -> DataFrame:
+    """``column_name``, ``row_count``, ``null_rows`` and ``distinct_values`` of every column."""
+    cells = F.array(
+        *[F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")) for name in table.columns]
+    )
+    values = table.select(F.explode(cells).alias("cell")).groupBy("cell.column_name", "cell.value")
+    rows = values.agg(F.count(F.lit(1)).alias("rows")).groupBy("column_name").agg(
+        F.sum("rows").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("rows"))), F.lit(0)).alias("null_rows"),
+        F.count("value").alias("distinct_values"),
+    )
+    # Empty tables have columns too.
+    columns = table.sparkSession.createDataFrame([(name,) for name in table.columns], "column_name string")
+    return columns.join(rows, "column_name", "left").fillna(0)

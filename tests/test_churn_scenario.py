@@ -7,13 +7,17 @@ rule that orphan purchases never keep a product alive.
 """
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from churnhouse.functions.bins import Bin, Bins
 from churnhouse.plans.core import core_contract, core_purchase, kept_invoices
 from churnhouse.plans.metrics import build_churn_model, purchase_effects
 from churnhouse.plans.serving import customer_report, purchase_report
+from churnhouse.settings import DEFAULT_RULES
 
 D = dt.date
 
@@ -169,3 +173,15 @@ def test_contract_with_thousands_of_purchases_does_not_multiply_rows(spark):
     assert len(row) == 1 and row[0]["product_purchase_count"] == n
     assert row[0]["lost_or_existing"] == "lost"
     assert row[0]["impact_of_product_cancellation_to_customer"] == "left due to product cancellation"
+
+
+def test_changed_bins_show_in_the_customer_report(spark, model):
+    bins = Bins((Bin("short", below=10), Bin("long", least=10)), "none")
+    contracts = model.contracts.select("contract_id", "branch_id", "contract_valid_from", "contract_valid_to")
+    rules = replace(DEFAULT_RULES, contract_tenure_bins=bins)
+    others = ("registred_date", "registration_end_reason", "flag_prolongation", "flag_send_email", "contract_status")
+    contracts = contracts.withColumns({name: F.lit(None) for name in others})
+    invoices = spark.createDataFrame([], INVOICE_COLUMNS).withColumn("amount_wo_vat_usd", F.col("amount_w_vat_usd"))
+    report = customer_report(build_churn_model(contracts, model.purchases, invoices, rules)).collect()
+    labels = {r.contract_id: r.contract_length_in_months_category for r in report}
+    assert labels == {1: "short", 2: None, 3: None, 4: "short", 5: "long"}

@@ -90,3 +90,29 @@ def test_layer_documentation_covers_every_column(spark, source):
     assert missing.count() == 0
     objects = {r[0] for r in doc.select("object_name").distinct().collect()}
     assert {"invoice", "stage_invoice", "core_invoice", "customer_report"} <= objects
+
+
+def test_documentation_counts_what_the_objects_hold(spark, source):
+    rows = {(r.object_name, r.column_name): r for r in jobs.layer_documentation(spark, source).collect()}
+    raw = read_extracts(spark, source)
+    assert rows["invoice", None].row_count == raw.invoice.count()
+    assert rows["invoice", "date_paid"].null_rows == raw.invoice.filter("date_paid is null").count() > 0
+    assert all(r.row_count is not None for r in rows.values())
+
+
+def test_data_dictionary_describes_the_stored_tables(spark, source):
+    rows = {(r.table_name, r.column_name): r for r in jobs.warehouse_data_dictionary(spark, source).collect()}
+    layers = Layers(read_extracts(spark, source))
+    for table in ("core_contract", "core_product", "core_purchase", "core_invoice", "purchase_report", "customer_report"):
+        df = getattr(layers, table)
+        counts = df.agg(
+            F.count("*"), *[F.count(c) for c in df.columns], *[F.count_distinct(c) for c in df.columns]
+        ).first()
+        for i, field in enumerate(df.schema.fields, 1):
+            row = rows.pop((table, field.name))
+            got = (row.data_type, row.row_count, row.null_rows, row.distinct_values)
+            assert got == (
+                field.dataType.simpleString(), counts[0], counts[0] - counts[i], counts[i + len(df.columns)]
+            ), (table, field.name)
+            assert row.description
+    assert not rows
