@@ -1,8 +1,8 @@
 """Storing layer tables and publishing views, with descriptions attached.
 
-A table is written with ``mode("overwrite")``: a rerun replaces it whole. The old
-files go before the new ones are in place, so a table can't be read while it
-is written. Column descriptions
+A table has two folders of files. A refresh writes the one that is not in use and then
+points the catalog at it, so a reader finds the old table or the new one at any moment, and
+a refresh that stops midway changes nothing. descriptions
 travel as ``comment`` metadata inside the Parquet schema; the table is also
 registered in the session catalog with its description.
 """
@@ -39,33 +39,41 @@ def write_table(
 ) -> DataFrame:
     """Full replace of a stored Parquet table; returns the stored table.
 
-    With ``name`` the table is also registered (or refreshed) in the catalog
-    as ``database.name`` pointing at ``path``.
+    With ``name`` the table is registered in the catalog as ``database.name``, and readers
+    should use that name. Without it, the folder in use is ``path`` itself, which is
+    replaced in place.
     """
     spark = df.sparkSession
-    with_comments(df, column_docs).write.mode("overwrite").parquet(path)
-    if name:
-        register_table(spark, path, name, database, description)
-    return spark.read.parquet(path)
+    if name is None:
+        with_comments(df, column_docs).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    qualified = f"{database}.{name}" if database else name
+    first, second = (f"{path.rstrip('/')}/{folder}" for folder in ("first", "second"))
+    in_use = _location(spark, qualified) if spark.catalog.tableExists(qualified) else None
+    target = second if in_use == _location_of(first) else first
+    with_comments(df, column_docs).write.mode("overwrite").parquet(target)
+    register_table(spark, target, name, database, description)
+    return spark.read.parquet(target)
 
 
 def register_table(
     spark: SparkSession, path: str, name: str, database: str | None, description: str | None
 ) -> None:
+    """Let the catalog's name stand for the files at ``path``, in one step if the columns stay the same."""
     qualified = f"`{database}`.`{name}`" if database else f"`{name}`"
     if database:
         # Tables name their own locations; the database folder only needs to
         # lie in the warehouse rather than in the working directory.
-        folder = path.rstrip("/").rsplit("/", 1)[0]
+        folder = path.rstrip("/").rsplit("/", 2)[0]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{_quote(folder)}'")
     plain = qualified.replace("`", "")
-    if spark.catalog.tableExists(plain) and _location(spark, qualified) == _location_of(path):
+    if spark.catalog.tableExists(plain) and spark.table(plain).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{_quote(path)}'")
         spark.catalog.refreshTable(plain)
         return
     comment = f" COMMENT '{_quote(description)}'" if description else ""
     # The entry is external (it names a location), so dropping it forgets
-    # only the catalog entry, never the files; re-creating it points the name
-    # at this write when an earlier one came from another folder.
+    # only the catalog entry, never the files.
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{_quote(path)}'{comment}")
 

@@ -36,7 +36,7 @@ from churnhouse.sources.store import publish_view, write_table
 WAREHOUSE_DIR_CONF = "churnhouse.warehouse.dir"
 # Version of the stored layout (tables, stores, stream progress). A change of
 # layout bumps it, so new code never resumes from folders it cannot read.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 STAGED_VIEWS = (
     "stage_branch",
     "stage_package_status",

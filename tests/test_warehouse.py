@@ -9,6 +9,7 @@ from churnhouse import jobs
 from churnhouse import warehouse as wh
 from churnhouse.plans.pipeline import Layers
 from churnhouse.sources.raw import SchemaMismatch, read_extract, read_extracts
+from churnhouse.sources.store import write_table
 from tests.compare import bag
 from tests.conftest import data_dir
 
@@ -28,7 +29,7 @@ def test_full_refresh_reruns_to_the_same_tables(spark, source):
     assert first["invoice"] == ("L0", layers.raw.invoice.count())
     assert first["stage_invoice"] == ("L1", layers.raw.invoice.count())
     assert first["customer_report"][1] == layers.customer_report.count()
-    stored = spark.read.parquet(f"{root}/serving/customer_report")
+    stored = spark.table("serving.customer_report")
     assert bag(stored.collect()) == bag(layers.customer_report.collect())
     comment = stored.schema["lost_or_existing"].metadata.get("comment", "")
     assert "lost or existing" in comment
@@ -116,3 +117,23 @@ def test_data_dictionary_describes_the_stored_tables(spark, source):
             ), (table, field.name)
             assert row.description
     assert not rows
+
+
+def test_a_table_can_be_read_while_it_is_replaced(spark):
+    path = tempfile.mkdtemp(prefix="table-")
+
+    def store(df):
+        return write_table(df, path, name="replaced", description="Made for the test.")
+
+    store(spark.range(3))
+    reader = spark.table("replaced")
+    assert reader.count() == 3
+    # The new rows are read from the table that they replace.
+    store(reader.selectExpr("id + 10 as id"))
+    assert sorted(r.id for r in spark.table("replaced").collect()) == [10, 11, 12]
+    assert sorted(r.id for r in reader.collect()) == [0, 1, 2]
+    with pytest.raises(Exception):
+        store(spark.range(3).selectExpr("raise_error('stopped midway') as id"))
+    assert sorted(r.id for r in spark.table("replaced").collect()) == [10, 11, 12]
+    store(spark.range(1).selectExpr("id", "'x' as more"))
+    assert spark.table("replaced").columns == ["id", "more"]
