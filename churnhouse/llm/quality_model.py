@@ -79,6 +79,7 @@ def logistic(x: float) -> float:
 
 def fit_quality(
     labelled: DataFrame,
+    id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
     max_rows: int = 12_000,
@@ -87,16 +88,17 @@ def fit_quality(
 ) -> np.ndarray:
     """Weights (the last is the intercept) learned from labelled texts.
 
-    Uses at most ``max_rows`` rows, those with the lowest text hashes, dealt to
+    Uses at most about ``max_rows`` rows, those whose ids have the lowest hashes, dealt to
     tasks of about ``shard_rows`` that learn side by side, each going over its rows
-    until it has made ``updates`` updates; their weights are averaged. Rows without a
-    label are left out. Without any row all weights are zero.
+    until it has made ``updates`` updates; their weights are averaged. Copies of a text
+    count as often as they occur. Rows without a label are left out. Without any row all
+    weights are zero.
     """
     rows = (
         labelled.filter(F.col(label_col).isNotNull())
-        .select(F.xxhash64(text_col).alias("order"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+        .select(F.xxhash64(id_col).alias("order"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
     )
-    # The bound is applied to hashes first, so that no text is sorted.
+    # The bound is found from ids alone, so that no text is sorted.
     last, n = rows.select("order").orderBy("order").limit(max_rows).agg(F.max("order"), F.count("*")).first()
     if not n:
         return np.zeros(2**BITS + 1)

@@ -136,10 +136,12 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def quality_weights(docs: DataFrame, labels: DataFrame):
-    """The classifier's weights, from labels that are not held out."""
-    labelled = labels.filter(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    return fit_quality(docs.select("doc_id", "text").join(labelled, "doc_id"))
+def quality_weights(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000):
+    """The classifier's weights, from at most ``max_rows`` labels that are not held out. They are
+    chosen before any text is read, so only their texts move."""
+    labelled = labels.filter(~held_out(F.col("doc_id")) & F.col("quality").isNotNull()).select("doc_id", "quality")
+    sample = labelled.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    return fit_quality(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), max_rows=max_rows)
 
 
 def quality_rules(spark: SparkSession, source: str) -> DataFrame:
