@@ -8,7 +8,8 @@ lines, select nothing alone; where a text is too short of rare runs its prefix
 is extended and pairs of frequent runs are indexed instead.
 
 How many prefix runs two texts have to themselves bounds their overlap, which
-removes most candidates. The rest are verified on the whole sets: first
+removes most candidates. Next, short sketches of the sets show which pairs surely
+differ too much, so that few texts have to travel. The rest are verified on the whole sets: first
 against the text of the group that has least to itself, then, between texts
 still unlinked, all that the bound allows. Groups of copies thus cost about one
 comparison per text. Texts with equal sets are one from the start.
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnhouse.llm.batches import byte_list, map_batches, small, stored
+from churnhouse.llm.batches import byte_list, discard, map_batches, small, stored
 from churnhouse.llm.components import connected_components
 from churnhouse.llm.hashing import WordHasher, set_key
 
@@ -101,13 +102,30 @@ def _text_sets(docs: DataFrame, s: JoinSettings) -> tuple[DataFrame, DataFrame]:
     return found.filter(F.col("run").isNull()).drop("run"), found.filter(F.col("run").isNotNull()).select("run", "n")
 
 
+def odd_sketch(tokens: np.ndarray) -> bytes:
+    """One bit, at least, per member of a set: whether an odd number of members fall on
+    it. The sketches of two sets never differ in more bits than the sets in members."""
+    bits = max(8, 1 << (len(tokens) - 1).bit_length())
+    places = (tokens >> np.uint64(32)).astype(np.int64) & (bits - 1)
+    return np.packbits(np.bincount(places, minlength=bits) & 1).tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """A number of members that the sets of two sketches surely don't share."""
+    short, long = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    # Both lengths are powers of two, so the longer sketch folds onto the shorter.
+    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    return int(np.bitwise_count(folded ^ short).sum())
+
+
 def _index(docs: DataFrame, frequent: np.ndarray, s: JoinSettings) -> DataFrame:
-    """Index entries of every different set: ``entry``, ``key``, ``n``, ``rare``, ``end``."""
+    """Every different set, once a task or more: ``key``, ``n``, ``rare``, ``end``, ``sketch`` and index ``entries``."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make():
         hasher, seen = WordHasher(), set()
-        for batch in batches:
+
+        def each(batch: pa.RecordBatch):
             rows = []
             for text in byte_list(batch["text"]):
                 tokens = hasher.shingles(text, s.words)
@@ -115,15 +133,32 @@ def _index(docs: DataFrame, frequent: np.ndarray, s: JoinSettings) -> DataFrame:
                 if len(tokens) > 1 and (key := set_key(tokens)) not in seen:
                     seen.add(key)
                     entries, rare, end = signatures(tokens, shared.value, s)
-                    rows.append((entries, key, len(tokens), rare, end))
+                    rows.append((key, len(tokens), rare, end, odd_sketch(tokens), entries.view(np.int64)))
             if rows:
-                sizes = [len(r[0]) for r in rows]
-                columns = [np.repeat(np.array(c, dtype=np.int64), sizes) for c in list(zip(*rows))[1:]]
-                yield pa.RecordBatch.from_arrays(
-                    [_long(np.concatenate([r[0] for r in rows])), *map(pa.array, columns)], ["entry", "key", "n", "rare", "end"]
-                )
+                yield dict(zip(("key", "n", "rare", "end", "sketch", "entries"), zip(*rows)))
+
+        return each
 
-    return stored(docs.select("text").mapInArrow(run, "entry bigint, key bigint, n bigint, rare bigint, end bigint"))
+    schema = "key bigint, n bigint, rare bigint, end bigint, sketch binary, entries array<bigint>"
+    return stored(map_batches(docs.select("text"), make, schema))
+
+
+def _alike_in_sketch(pairs: DataFrame, sets: DataFrame, s: JoinSettings) -> DataFrame:
+    """The pairs of keys ``a``, ``b`` without those whose sketches differ too much for similar sets."""
+
+    def make():
+        def each(batch: pa.RecordBatch):
+            differ = map(least_difference, batch["of_a"].to_pylist(), batch["of_b"].to_pylist())
+            both = batch["n"].to_pylist()
+            keep = pa.array([100 * (n - d) >= s.percent * (n + d) for n, d in zip(both, differ)], pa.bool_())
+            yield {name: batch[name].filter(keep) for name in ("a", "b")}
+
+        return each
+
+    of_a = sets.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("of_a"))
+    of_b = sets.select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("of_b"))
+    both = pairs.join(of_a, "a").join(of_b, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "of_a", "of_b")
+    return map_batches(both, make, "a bigint, b bigint")
 
 
 def verified_pairs(
@@ -180,7 +215,9 @@ def verified_pairs(
     both = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("of_a")), "a").join(
         texts.select(F.col("key").alias("b"), F.col("text").alias("of_b")), "b"
     )
-    return stored(map_batches(both.select("a", "b", "of_a", "of_b"), compare, "a bigint, b bigint", rows=500))
+    links = stored(map_batches(both.select("a", "b", "of_a", "of_b"), compare, "a bigint, b bigint", rows=500))
+    discard(pairs, ids, texts)
+    return links
 
 
 def join_similar_texts(
@@ -202,25 +239,28 @@ def join_similar_texts(
     frequent = np.sort(rows["run"].to_numpy(dtype=np.int64).view(np.uint64))
     index = _index(plain, frequent, s)
 
-    common = index.groupBy("entry").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
-    index = stored(index.join(common.select("entry"), "entry").distinct())
+    members = stored(index.drop("entries").dropDuplicates(["key"]))
+    # Dealt by entry once, for both sides of the join.
+    entries = index.select(F.explode("entries").alias("entry"), "key").repartition("entry")
+    common = entries.groupBy("entry").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
+    found = stored(entries.join(common, "entry", "left_semi").distinct())
+    discard(index)
     # The most that two texts found together can overlap: not in the rare prefix runs
     # that one has to itself, nor, if only frequent runs bring them together, in any
     # of its rare ones. (If they share a rare run too, its entry finds them.) This holds
     # for the text whose prefix ends first; runs of the other's prefix may come later in it.
     # It holds for both if the ends are equal, as where both prefixes have all rare runs.
     is_rare = F.col("entry") % 2 == 0
-    own = index.groupBy("key").agg((F.first("rare") - F.count_if(is_rare)).alias("own"))
-    index = index.join(own, "key").select(
-        "entry", "key", "n", "end", (F.col("n") - F.when(is_rare, F.col("own")).otherwise(F.col("rare"))).alias("most")
-    )
+    bounds = found.groupBy("key").agg(F.count_if(is_rare).alias("shared")).join(members.drop("sketch"), "key")
+    alone = F.when(is_rare, F.col("rare") - F.col("shared")).otherwise(F.col("rare"))
+    index = stored(found.join(bounds, "key").select("entry", "key", "n", "end", (F.col("n") - alone).alias("most")))
+    discard(found)
 
     def possible(x: str, y: str) -> Column:
         of_x, of_y, first, second = (F.col(f"{t}.{name}") for name in ("most", "end") for t in (x, y))
         most = F.when(first < second, of_x).when(first > second, of_y).otherwise(F.least(of_x, of_y))
         return similar_enough(F.least(most, f"{x}.n", f"{y}.n"), F.col(f"{x}.n"), F.col(f"{y}.n"), s.percent)
 
-    index = stored(index)
     hubs = index.groupBy("entry").agg(F.min(F.struct((F.col("n") - F.col("most")).alias("own"), "key", "n", "end", "most")).alias("hub"))
     hubs = stored(hubs.select("entry", "hub.key", "hub.n", "hub.end", "hub.most"))
     to_hub = (
@@ -230,7 +270,7 @@ def join_similar_texts(
         .select(F.least("x.key", "h.key").alias("a"), F.greatest("x.key", "h.key").alias("b"))
         .distinct()
     )
-    links = verified_pairs(to_hub, plain, sets, s)
+    links = verified_pairs(_alike_in_sketch(to_hub, members, s), plain, sets, s)
     labels = connected_components(links)
 
     def labelled(df: DataFrame, name: str) -> DataFrame:
@@ -242,6 +282,7 @@ def join_similar_texts(
         labelled(hubs, "hub_part").select("entry", "hub_part", F.col("key").alias("hub")), "entry"
     )
     parts = stored(parts)
+    discard(index, hubs)
     apart = parts.filter(F.col("part") != F.col("hub_part"))
     rest = (
         apart.alias("x")
@@ -255,7 +296,8 @@ def join_similar_texts(
         .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
         .distinct()
     )
-    more = verified_pairs(rest, plain, sets, s)
+    more = verified_pairs(_alike_in_sketch(rest, members, s), plain, sets, s)
+    discard(parts, members)
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
