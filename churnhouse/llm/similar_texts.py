@@ -240,7 +240,7 @@ def join_similar_texts(
     index = _index(plain, frequent, s)
 
     members = stored(index.drop("entries").dropDuplicates(["key"]))
-    # Dealt by entry once, for both sides of the join.
+    # Dealt before they are grouped: few repeat within a task, and low and high take more room than a key.
     entries = index.select(F.explode("entries").alias("entry"), "key").repartition("entry")
     common = entries.groupBy("entry").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high")
     found = stored(entries.join(common, "entry", "left_semi").distinct())
