@@ -67,8 +67,9 @@ RULES = [
 ANCHORS = ("licen", "permission", "redistribut", "copyright", "warranty")
 
 # Sentences end at a mark before white space (but not in "v. 2.0"), at a colon that
-# ends a line, or at an empty line. "You may not use" starts one after its comma too.
-_SENTENCE_END = r"[.!?]+\s+(?![0-9])|:\s*\n\s*|\n\s*\n|,\s+(?=(?i:you may not use))"
+# ends a line, at an empty line, or before an address. A clause's number ("2. ") belongs to no sentence.
+# "You may not use" starts one after its comma or semicolon too.
+_SENTENCE_END = r"[.:;!?]\s+[0-9]{1,2}[.)]\s+|[.!?]+\s+(?![0-9])|:\s*\n\s*|\n\s*\n|[,;]\s+(?=(?i:you\s+may\s+not\s+use))|\s+(?=https?://)"
 
 
 def normalised(text: Column) -> Column:
