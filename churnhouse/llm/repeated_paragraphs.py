@@ -6,9 +6,9 @@ no pair of the wanted similarity is missed. Candidates are verified by their
 exact Jaccard similarity. Components of verified links are clusters; each
 keeps its first paragraph.
 
-In a bucket of colliding paragraphs everyone is compared with a few hubs, not with
-everyone, so large groups of copies cost what their paragraphs do. Hubs differ
-between buckets, and a further round gives paragraphs still apart new ones.
+In a bucket of colliding paragraphs everyone is compared with a few hubs first, not with
+everyone, so large groups of copies cost what their paragraphs do. Where that leaves
+paragraphs of a bucket apart that have not been compared, an exact join settles them.
 
 Paragraphs are whole lines. Passages that repeat word for word inside long lines, or over several
 short ones, are found by `repeated_passages` and reported beside them.
@@ -24,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnhouse.llm.batches import map_batches, text_list
+from churnhouse.llm.batches import map_batches, small, stored, text_list
 from churnhouse.llm.components import connected_components
 from churnhouse.llm.hashing import WordHasher, mixed, set_key
 from churnhouse.llm.repeated_passages import repeated_passages
-from churnhouse.llm.similar_texts import JoinSettings, verified_pairs
+from churnhouse.llm.similar_texts import JoinSettings, join_similar_texts, verified_pairs
 from churnhouse.session import materialize
 
 
@@ -41,9 +41,8 @@ class ParagraphSettings:
     #: Chance that a pair at the least similarity becomes a candidate.
     recall: float = 0.998
     rows_per_band: int = 3
-    #: Members of each bucket that all others are compared with, in each round.
+    #: Members of each bucket that all others are compared with first.
     hubs: int = 3
-    rounds: int = 2
 
     @property
     def bands(self) -> int:
@@ -83,6 +82,24 @@ def _paragraphs(docs: DataFrame, s: ParagraphSettings) -> DataFrame:
     )
 
 
+def _not_compared(entries: DataFrame, hubs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``key`` of every paragraph that shares a bucket with one of another component, where neither is a hub."""
+    others = entries.join(hubs.withColumnRenamed("hub", "key"), ["entry", "key"], "left_anti").join(labels, "key", "left")
+    others = others.select("entry", "key", F.coalesce("component", "key").alias("part"))
+    several = others.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+    return stored(others.join(several.select("entry"), "entry").select("key").distinct())
+
+
+def _links_among(keys: DataFrame, found: DataFrame, plain: DataFrame, s: ParagraphSettings) -> DataFrame:
+    """Links ``a``, ``b`` that join all similar paragraphs among ``keys``, whatever their buckets."""
+    places = found.join(keys, "key").groupBy("key").agg(F.min(F.struct("row", "start", "end")).alias("at"))
+    places = stored(places.select("key", "at.*"))
+    line = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
+    texts = stored(plain.join(small(places), "row").select("key", line.alias("text")).dropDuplicates(["key"]))
+    groups = join_similar_texts(texts, JoinSettings(words=s.words, percent=s.percent), "key", "text")
+    return groups.filter("key != component_id").select(F.col("component_id").alias("a"), F.col("key").alias("b"))
+
+
 def find_repeated_paragraphs(
     docs: DataFrame, settings: ParagraphSettings = ParagraphSettings(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -108,34 +125,23 @@ def find_repeated_paragraphs(
     def lines(texts: DataFrame) -> DataFrame:
         return texts.select(F.explode(F.split("text", "\n")).alias("text")).filter(long_enough)
 
-    links, labels = None, None
-    for number in range(s.rounds):
-        parts = entries.withColumn("part", F.col("key"))
-        if labels is not None:
-            parts = entries.join(labels, "key", "left").withColumn("part", F.coalesce("component", "key"))
-            parts = parts.drop("component")
-        chosen = [
-            F.min(F.struct(F.xxhash64("key", "entry", F.lit(number * s.hubs + hub)), "key", "part")) for hub in range(s.hubs)
-        ]
-        hubs = parts.groupBy("entry").agg(F.array(*chosen).alias("hubs"))
-        hubs = hubs.select("entry", F.explode(F.array_distinct(F.transform("hubs", lambda h: F.struct(h["key"], h["part"])))).alias("hub"))
-        pairs = (
-            parts.join(hubs.select("entry", F.col("hub.key").alias("hub"), F.col("hub.part").alias("hub_part")), "entry")
-            .filter(F.col("part") != F.col("hub_part"))
-            .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b"))
-            .distinct()
-        )
-        sets, texts = found.select(F.col("row").alias("id"), "key"), plain.select(F.col("row").alias("id"), "text")
-        new = verified_pairs(pairs, texts, sets, JoinSettings(words=s.words, percent=s.percent), lines)
-        if new.isEmpty():
-            break
-        links = new if links is None else links.union(new)
-        labels = connected_components(links)
-
-    if labels is None:
-        members = found.withColumn("cluster", F.col("key"))
-    else:
-        members = found.join(labels, "key", "left").withColumn("cluster", F.coalesce("component", "key"))
+    chosen = [F.min(F.struct(F.xxhash64("key", "entry", F.lit(hub)), "key"))["key"] for hub in range(s.hubs)]
+    hubs = entries.groupBy("entry").agg(F.array_distinct(F.array(*chosen)).alias("hubs"))
+    hubs = stored(hubs.select("entry", F.explode("hubs").alias("hub")))
+    pairs = (
+        entries.join(hubs, "entry")
+        .filter(F.col("key") != F.col("hub"))
+        .select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b"))
+        .distinct()
+    )
+    sets, texts = found.select(F.col("row").alias("id"), "key"), plain.select(F.col("row").alias("id"), "text")
+    links = verified_pairs(pairs, texts, sets, JoinSettings(words=s.words, percent=s.percent), lines)
+    labels = connected_components(links)
+    apart = _not_compared(entries, hubs, labels)
+    if not apart.isEmpty():
+        labels = connected_components(links.union(_links_among(apart, found, plain, s)))
+
+    members = found.join(labels, "key", "left").withColumn("cluster", F.coalesce("component", "key"))
     place = F.struct("id", "row", "start")
     members = members.join(plain.select("row", "id").distinct(), "row")
     first = members.groupBy("cluster").agg(F.min(place).alias("first"), F.count("*").alias("copies"))

@@ -165,6 +165,21 @@ def test_repeated_paragraphs_are_found_and_cut(spark, odd):
     assert find_repeated_paragraphs(odd).count() == 0
 
 
+def test_paragraphs_of_one_form_find_their_only_copy(spark):
+    rng = random.Random(21)
+    form, rows = prose(rng, 120).split(), []
+    for number in range(80):
+        # Much like all others, but only its near copy is similar enough.
+        words = [f"own{number}at{at}" if at % 24 == 12 else word for at, word in enumerate(form)]
+        near = [f"changed{number}" if at in (40, 80) else word for at, word in enumerate(words)]
+        rows += [(number, " ".join(words)), (100 + number, " ".join(near))]
+    clusters, lengths = {}, {number: len(text) for number, text in rows}
+    for r in find_repeated_paragraphs(texts(spark, rows)).collect():
+        if r.end - r.start == lengths[r.doc_id]:
+            clusters.setdefault(r.cluster, set()).add((r.doc_id, r.removed))
+    assert sorted(map(sorted, clusters.values())) == [[(n, False), (100 + n, True)] for n in range(80)]
+
+
 def test_passages_are_found_wherever_they_lie(spark):
     rng = random.Random(12)
     passages = [prose(rng, rng.randrange(51, 130)) for _ in range(30)]
