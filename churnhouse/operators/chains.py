@@ -6,8 +6,9 @@ many joins as the longest chain. Pointer doubling instead lets every node
 jump to its pointer's pointer each round, so a chain of length L resolves in
 about log2(L) rounds of one shuffle join each.
 
-Only chain members (invoices that link, or are linked to) take part; every
-other invoice is its own root at depth 0. Each round's state is checkpointed
+Only invoices that link, or are linked to, take part; every other invoice is
+its own root at depth 0. Most invoices replace none, and in a join their NULL
+links would all meet in one task. Each round's state is checkpointed
 to the shared checkpoint folder, so lineage stays short and a lost executor
 costs one round, not the whole history.
 
@@ -39,25 +40,30 @@ def resolve_chains(nodes: DataFrame, node: str, previous: str) -> DataFrame:
     names an absent node. Nodes on or leading into a cycle get NULL root,
     depth and dangling.
     """
-    base = first_per_key(nodes.select(F.col(node).alias("id"), F.col(previous).alias("prev")), "id")
-    present = base.select(F.col("id").alias("prev"), F.lit(True).alias("_present"))
-    linked = base.join(present, "prev", "left").select(
-        "id", "prev", F.when(F.col("_present"), F.col("prev")).alias("nxt")
+    ids = nodes.select(F.col(node).alias("id")).filter("id is not null")
+    links = materialize(_links(nodes, node, previous))
+    present = materialize(ids.join(links.select(F.col("prev").alias("id")).distinct(), "id", "left_semi").distinct())
+    found = present.select(F.col("id").alias("prev"), F.lit(True).alias("_present"))
+    linked = materialize(
+        links.join(found, "prev", "left").select("id", "prev", F.when(F.col("_present"), F.col("prev")).alias("nxt"))
     )
-    linked = materialize(linked)
-    targets = linked.filter(F.col("nxt").isNotNull()).select(F.col("nxt").alias("id")).distinct()
-    members = linked.filter(F.col("nxt").isNotNull()).select("id").unionByName(targets).distinct()
-    member_rows = linked.join(members, "id", "left_semi")
 
     # State: current pointer, links walked so far, and whether the pointer
     # has reached an end (a node without a present link).
-    state = member_rows.select(
+    state = linked.select(
         "id",
         F.coalesce("nxt", "id").alias("ptr"),
         F.when(F.col("nxt").isNull(), 0).otherwise(1).cast("bigint").alias("dist"),
         F.col("nxt").isNull().alias("done"),
     )
-    state = materialize(state)
+    originals = present.join(linked, "id", "left_anti")
+    state = materialize(
+        state.unionByName(
+            originals.select(
+                "id", F.col("id").alias("ptr"), F.lit(0).cast("bigint").alias("dist"), F.lit(True).alias("done")
+            )
+        )
+    )
 
     unresolved_before = state.filter(~F.col("done")).count()
     walked = 1  # links each unresolved node has walked so far
@@ -82,17 +88,27 @@ def resolve_chains(nodes: DataFrame, node: str, previous: str) -> DataFrame:
             break
         unresolved_before = unresolved
 
-    resolved = state.select(
+    dangling = linked.filter("nxt is null").select(F.col("id").alias("ptr"), F.col("prev").alias("dangling"))
+    resolved = state.join(dangling, "ptr", "left").select(
         "id",
+        "done",
         F.when(F.col("done"), F.col("ptr")).alias("root"),
         F.when(F.col("done"), F.col("dist")).alias("depth"),
+        F.when(F.col("done"), F.col("dangling")).alias("dangling"),
     )
-    ends = linked.select(F.col("id").alias("root"), F.col("prev").alias("dangling"))
-    member_out = resolved.join(ends, "root", "left").select("id", "root", "depth", "dangling")
-    singles = linked.join(members, "id", "left_anti").select(
-        "id", F.col("id").alias("root"), F.lit(0).cast("bigint").alias("depth"), F.col("prev").alias("dangling")
+    alone = F.col("done").isNull()
+    return ids.distinct().join(resolved, "id", "left").select(
+        "id",
+        F.when(alone, F.col("id")).otherwise(F.col("root")).alias("root"),
+        F.when(alone, 0).otherwise(F.col("depth")).cast("bigint").alias("depth"),
+        "dangling",
     )
-    return singles.unionByName(member_out)
+
+
+def _links(nodes: DataFrame, node: str, previous: str) -> DataFrame:
+    """``id`` and ``prev`` of every node that names another; of several links, the least id counts."""
+    named = nodes.select(F.col(node).alias("id"), F.col(previous).alias("prev"))
+    return named.filter("id is not null and prev is not null").groupBy("id").agg(F.min("prev").alias("prev"))
 
 
 def chain_summary(chains: DataFrame, nodes: DataFrame, node: str, previous: str) -> DataFrame:

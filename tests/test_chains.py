@@ -4,7 +4,10 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from churnhouse import jobs
+from churnhouse.operators import chains as chain_operators
 from churnhouse.operators.chains import chain_summary, resolve_chains
 from tests.conftest import data_dir
 
@@ -75,6 +78,15 @@ def test_resolve_chains_matches_brute_force(spark):
     assert got_summary == brute_summary(links, want)
 
 
+def test_invoices_without_links_do_not_meet_in_one_task(spark, monkeypatch):
+    kept, store = [], chain_operators.materialize
+    monkeypatch.setattr(chain_operators, "materialize", lambda df: kept.append(store(df)) or kept[-1])
+    old = F.when(F.col("id") % 50 == 1, F.col("id") - 1)
+    found = resolve_chains(spark.range(20_000).select("id", old.alias("old")), "id", "old")
+    assert found.count() == 20_000 and found.filter("depth = 1 and root = id - 1").count() == 400
+    assert all(df.count() <= 800 for df in kept)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_chain_jobs_on_tables(spark, scale):
     source = data_dir(scale)
