@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnhouse.operators.joins import first_per_key
 from churnhouse.session import materialize
 
 CHAIN_SCHEMA = "id bigint, root bigint, depth bigint, dangling bigint"
@@ -114,11 +113,12 @@ def _links(nodes: DataFrame, node: str, previous: str) -> DataFrame:
 def chain_summary(chains: DataFrame, nodes: DataFrame, node: str, previous: str) -> DataFrame:
     """Per root with at least one replacement: members, deepest depth, and
     heads (members no other node links to)."""
-    base = first_per_key(nodes.select(F.col(node).alias("id"), F.col(previous).alias("prev")), "id")
-    present = base.select(F.col("id").alias("prev"))
-    linked_to = base.join(present, "prev", "left_semi").select(F.col("prev").alias("id")).distinct()
-    flagged = chains.filter(F.col("root").isNotNull()).join(
-        linked_to.withColumn("_linked", F.lit(True)), "id", "left"
+    linked_to = _links(nodes, node, previous).select(F.col("prev").alias("id")).distinct()
+    flagged = (
+        chains.filter(F.col("root").isNotNull())
+        .join(linked_to.withColumn("_linked", F.lit(True)), "id", "left")
+        # Nodes on their own have no tree to count.
+        .filter((F.col("depth") > 0) | F.col("_linked"))
     )
     return (
         flagged.groupBy("root")
