@@ -4,7 +4,8 @@ Each row of a table gives an entry for every check it takes part in: the check,
 that matters there (a key, say) and what the row counts for. The entries of all tables are
 grouped by check and value, which combines them before their shuffle, and a second, small
 aggregation turns the groups into one figure a check. So repeated keys, references to another
-table, and rows lost between two tables all come from the same pass.
+table, and rows lost between two tables all come from the same pass. Keys that are whole
+numbers in every table of a check stay numbers, which are grouped faster than text.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # Figures of a check, from its groups of entries.
 _ROWS = "rows"
@@ -27,7 +29,7 @@ class Tally:
     def __init__(self, tables: Mapping[str, DataFrame]):
         self._tables = tables
         self._checks: list[tuple[int, str, str, str]] = []
-        self._entries: dict[str, list[Column]] = {name: [] for name in tables}
+        self._entries: dict[str, list[tuple[Column, int, Column | None, Column | None]]] = {name: [] for name in tables}
 
     def _check(self, table: str, name: str, figure: str) -> int:
         self._checks.append((len(self._checks), table, name, figure))
@@ -43,14 +45,19 @@ class Tally:
         kept: int = 0,
         known: bool = False,
     ) -> None:
-        entry = F.struct(
-            F.lit(check).alias("check"),
-            (F.lit(None) if value is None else value).cast("string").alias("value"),
-            F.lit(rows).cast("bigint").alias("rows"),
-            F.lit(kept).cast("bigint").alias("kept"),
-            F.lit(known).alias("known"),
+        counts = F.struct(
+            F.lit(rows).cast("bigint").alias("rows"), F.lit(kept).cast("bigint").alias("kept"), F.lit(known).alias("known")
         )
-        self._entries[table].append(entry if where is None else F.when(where, entry))
+        self._entries[table].append((counts, check, value, where))
+
+    def _named_by_text(self) -> set[int]:
+        """Checks with a value that is no whole number."""
+        found = set()
+        for name, entries in self._entries.items():
+            values = [(check, value) for _, check, value, _ in entries if value is not None]
+            types = self._tables[name].select(*[value.alias(str(i)) for i, (_, value) in enumerate(values)]).schema
+            found |= {check for (check, _), f in zip(values, types) if not isinstance(f.dataType, IntegralType)}
+        return found
 
     def failing(self, table: str, name: str, where: Column) -> None:
         """Rows for which ``where`` is true."""
@@ -92,13 +99,26 @@ class Tally:
 
     def figures(self, spark: SparkSession) -> DataFrame:
         """Every check's ``table_name``, ``check_name``, ``figure`` and the figures of all kinds."""
+        by_text, nothing = self._named_by_text(), F.lit(None)
+
+        def entry(counts: Column, check: int, value: Column | None, where: Column | None) -> Column:
+            value = nothing if value is None else value
+            number, text = (nothing, value) if check in by_text else (value, nothing)
+            made = F.struct(
+                F.lit(check).alias("check"),
+                number.cast("bigint").alias("number"),
+                text.cast("string").alias("text"),
+                *[counts[name].alias(name) for name in ("rows", "kept", "known")],
+            )
+            return made if where is None else F.when(where, made)
+
         stacked = None
         for name, entries in self._entries.items():
             if entries:
-                given = F.filter(F.array(*entries), lambda entry: entry.isNotNull())
-                part = self._tables[name].select(F.explode(given).alias("entry")).select("entry.*")
+                given = F.explode(F.array(*[entry(*e) for e in entries])).alias("entry")
+                part = self._tables[name].select(given).filter("entry is not null").select("entry.*")
                 stacked = part if stacked is None else stacked.unionByName(part)
-        groups = stacked.groupBy("check", "value").agg(
+        groups = stacked.groupBy("check", "number", "text").agg(
             F.sum("rows").alias("rows"), F.sum("kept").alias("kept"), F.max("known").alias("known")
         )
         counted = groups.groupBy("check").agg(
