@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnhouse.llm.batches import map_batches, text_list
-from churnhouse.llm.bpe import load_tokenizer, transducer
+from churnhouse.llm.bpe import load_tokenizer
+from churnhouse.llm.rank_encoding import rank_encoder
 
 SEEK_TABLE = 0x184D2A5E
 DOCUMENT_IDS = 0x184D2A51
@@ -119,7 +120,7 @@ def write_token_files(
     end = struct.pack("<I", end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, n_docs, n_tokens = transducer(shared.value), None, 0, 0
+        encoder, writer, n_docs, n_tokens = rank_encoder(shared.value), None, 0, 0
         part = TaskContext.get().partitionId()
         for batch in batches:
             for doc_id, text in zip(batch["id"].to_pylist(), text_list(batch["text"])):
