@@ -160,6 +160,8 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str, rules: Rules =
 
 # Marker written for NULL in CSV exports, so NULL and empty text stay apart.
 CSV_NULL = "\\N"
+# Texts may span lines, so one task reads a whole CSV file; larger tables get more files.
+CSV_FILE_ROWS = 200_000
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:
@@ -174,6 +176,7 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", CSV_NULL)
+        .option("maxRecordsPerFile", CSV_FILE_ROWS)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -1,5 +1,6 @@
 """Landing, full refresh, CSV export and documentation of the warehouse."""
 
+import os
 import tempfile
 
 import pytest
@@ -76,6 +77,13 @@ def test_csv_export_round_trips(spark):
         assert f.readline().strip() == "id,a,b,c"
 
 
+def test_large_csv_exports_have_several_files(spark, monkeypatch):
+    monkeypatch.setattr(wh, "CSV_FILE_ROWS", 200)
+    path = tempfile.mkdtemp(prefix="csv-") + "/out"
+    assert wh.export_csv(spark.range(1000).coalesce(1), path).count() == 1000
+    assert len([name for name in os.listdir(path) if name.endswith(".csv")]) == 5
+
+
 def test_serving_csv_export_counts(spark, source):
     written = {r["table_name"]: r["rows_written"] for r in jobs.serving_csv_export(spark, source).collect()}
     layers = Layers(read_extracts(spark, source))
